@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,11 +32,20 @@ def work_root(spark: SparkSession) -> str:
     Jobs that write intermediate tables or streaming checkpoints put them
     below this folder, so that every executor sees them and they outlive a
     lost executor.  It comes from ``spark.checkpoint.dir`` (or the checkpoint
-    folder set on the context); there is no machine-local fallback.
+    folder already set on the context), and the context's checkpoint folder
+    is set from it when missing.  Only a local-mode session without the
+    setting gets a fresh folder of its own; on a cluster the setting is
+    required, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="carelens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

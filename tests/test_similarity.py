@@ -65,3 +65,31 @@ def test_shares_sum_to_one(spark):
     rx = state_claims(read_table(spark, data_dir("sf0.01"), "prescriptions"), "DC")
     sums = generic_shares(rx).groupBy("npi").agg(F.sum("share").alias("s")).collect()
     assert sums and all(math.isclose(r.s, 1.0, rel_tol=1e-12) for r in sums)
+
+
+def test_approx_neighbours_recall(spark):
+    rx = state_claims(read_table(spark, data_dir("sf0.1"), "prescriptions"), "DC")
+    k = 10
+    approx = sim.approx_nearest_prescribers(rx, k=k, projections=4, window=16).toPandas()
+    pairs = sim.pairwise_prescriber_distance(rx).toPandas()
+    both = (__import__("pandas").concat([pairs, pairs.rename(columns={"npi_a": "npi_b", "npi_b": "npi_a"})])
+            .assign(r=lambda d: d["distance"].round(9)))
+    exact = both.sort_values(["npi_a", "r", "npi_b"]).groupby("npi_a").head(k)
+    truth = set(zip(exact.npi_a, exact.npi_b))
+    found = set(zip(approx.npi, approx.neighbour_npi))
+    recall = len(truth & found) / len(truth)
+    assert recall >= 0.5, recall
+    # every reported distance is the exact one
+    lookup = {(a, b): d for a, b, d in zip(both.npi_a, both.npi_b, both.distance)}
+    assert all(math.isclose(lookup[(a, b)], d, rel_tol=1e-9, abs_tol=1e-12)
+               for a, b, d in zip(approx.npi, approx.neighbour_npi, approx.distance))
+
+
+def test_knn_classifier_beats_majority(spark):
+    rx = state_claims(read_table(spark, data_dir("sf0.1"), "prescriptions"), "DC")
+    pred = sim.specialty_knn_classifier(rx, k=15).toPandas()
+    assert len(pred) > 0
+    units = rx.select("npi", "specialty_desc").distinct().toPandas()
+    majority = units.specialty_desc.value_counts(normalize=True).iloc[0]
+    accuracy = pred.correct.mean()
+    assert accuracy >= majority, (accuracy, majority)

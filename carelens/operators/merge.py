@@ -35,23 +35,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str, partition: str) -> None:
+def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str, partition: str,
+                 cluster_by: list[str] | None = None) -> None:
     """Upsert ``batch`` into the Parquet table at ``table_path`` keeping the newest ``version`` per ``key``.
 
     ``batch`` must carry the ``partition`` column, a function of the key, so
     that all versions of a key live in one partition.  Only the partitions the
     batch touches are read and rewritten; their values are a small list
     (bounded by the partition count) collected to the driver for pruning.
+
+    Rows are shuffled once, by ``cluster_by`` (default: the partition
+    column).  That shuffle also serves the newest-version window, and when it
+    is the partition column each stored partition is written by one task as
+    one file.  Use the key instead when one partition value can hold a large
+    share of the rows.
     """
     spark = batch.sparkSession
+    cluster = cluster_by or [partition]
     if path_exists(spark, table_path):
         touched = [r[0] for r in batch.select(partition).distinct().collect()]
         if not touched:
             return
         stored = spark.read.parquet(table_path).where(F.col(partition).isin(touched))
-        merged = latest_versions(stored.unionByName(batch.select(*stored.columns)), key, version)
+        rows = stored.unionByName(batch.select(*stored.columns))
     else:
-        merged = latest_versions(batch, key, version)
+        rows = batch
+    window_key = list(dict.fromkeys(cluster + list(key)))
+    merged = latest_versions(rows.repartition(*cluster), window_key, version)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(table_path))
 

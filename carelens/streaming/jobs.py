@@ -154,7 +154,8 @@ def stream_land_portal_pages(spark: SparkSession, source: str, schema: StructTyp
         runs = [r[0] for r in ok.select("run_id").distinct().collect()]
         if not runs:
             return
-        merge_latest(ok, pages_path, ["run_id", "page_offset"], "fetched_at", "run_id")
+        merge_latest(ok, pages_path, ["run_id", "page_offset"], "fetched_at", "run_id",
+                     cluster_by=["run_id", "page_offset"])
         pages = spark.read.parquet(pages_path).where(F.col("run_id").isin(runs))
         (land_pages(pages).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(records_path))

@@ -30,14 +30,37 @@ def current_discharges(df: DataFrame) -> DataFrame:
     return latest_versions(df, "row_id", "updated_at")
 
 
-def distinct_prescriptions(df: DataFrame) -> DataFrame:
-    """Prescription rows with exact copies removed.
-
-    Copies agree on ``(npi, specialty_desc, drug_name)``, so those keys decide.
-    The rows are hash-partitioned by ``npi`` first: that partitioning also
-    satisfies every later grouping that includes ``npi`` (per prescriber,
-    per prescriber and generic, per prescriber and drug, share windows), so
-    the prescriber analyses shuffle the claims once.  A prescriber holds at
-    most one row per specialty and drug, so no partition gets a hot key.
+def current_rows_where(df: DataFrame, condition, key: str = "row_id", version: str = "updated_at") -> DataFrame:
+    """Current versions of the records whose current version satisfies ``condition``.
+
+    Only records with at least one version satisfying the condition can
+    qualify, so the rows are first semi-joined to those ids.  For a selective
+    condition (one procedure) adaptive execution broadcasts the id list and
+    only the cohort's versions are shuffled; otherwise the join's shuffle by
+    id is the one the newest-version window reuses.  The result is exact:
+    the condition is applied again to the current versions.
+    """
+    ids = df.where(condition).select(key).distinct()
+    candidates = df.join(ids, key, "left_semi")
+    return latest_versions(candidates, key, version).where(condition)
+
+
+# Columns the prescriber analyses use; exact copies agree on all of them.
+PRESCRIPTION_COLUMNS = [
+    "npi", "nppes_provider_state", "specialty_desc", "drug_name", "generic_name", "total_claim_count",
+    "total_drug_cost",
+]
+
+
+def distinct_prescriptions(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Prescription rows with exact copies removed, projected to the columns the analyses use.
+
+    Copies agree on every column, so a hash ``distinct`` over the projection
+    removes them.  The rows are hash-partitioned by ``npi`` first: that
+    partitioning also satisfies the distinct and every later grouping that
+    includes ``npi`` (per prescriber, per prescriber and generic, per
+    prescriber and drug, share windows), so the prescriber analyses shuffle
+    the claims once.  A prescriber holds at most one row per specialty and
+    drug, so no partition gets a hot key.
     """
-    return df.repartition("npi").dropDuplicates(["npi", "specialty_desc", "drug_name"])
+    return df.select(*(columns or PRESCRIPTION_COLUMNS)).repartition("npi").distinct()

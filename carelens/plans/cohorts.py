@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions import expired_flag, numeric_stay, safe_ratio, top_coded_stay
-from carelens.operators.current import current_discharges
+from carelens.operators.current import current_rows_where
 from carelens.operators.stats import box_stats, gaussian_kde, weighted_mean
 from carelens.plans.preparation import CURRENT_DISCHARGES_SQL
 from carelens.schemas import WEEKDAYS
@@ -28,8 +28,9 @@ def cohort(current: DataFrame, procedure: int = KIDNEY_TRANSPLANT, year: int | N
     return current.where(cond)
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_discharges(read_table(spark, root, "discharges"))
+def _current(spark: SparkSession, root: str, procedure: int = KIDNEY_TRANSPLANT) -> DataFrame:
+    """Current rows of the procedure's records only; the analyses apply their own cohort filters."""
+    return current_rows_where(read_table(spark, root, "discharges"), F.col("ccs_procedure_code") == procedure)
 
 
 # Trimmed stay text of the cohort rows, shared by the SQL statements below.

@@ -408,6 +408,29 @@ def drg_category_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
     return drg_category_crosstab(prepared_from_tables(spark, root))
 
 
+def _profile_sql() -> str:
+    cats = []
+    for _, (col, values, prefix) in BREAKDOWNS.items():
+        for v in values:
+            lit = v.replace("'", "''")
+            cats.append(f"count(*) FILTER (WHERE {col} = '{lit}') AS \"{prefix}{v}\"")
+    pct = ",\n  ".join(f"quantile_cont(length_of_stay_number, {p}) AS length_of_stay_number_percentile_{n[1:]}th"
+                        for p, n in zip(PERCENTILES, PERCENTILE_NAMES))
+    return "WITH " + PREPARED_DISCHARGES_SQL + """,
+labels AS (SELECT discharge_year, facility_id,
+                  first(facility_id_with_description ORDER BY row_id) AS facility_id_with_description
+           FROM prep WHERE discharge_year = 2014 GROUP BY discharge_year, facility_id)
+SELECT p.discharge_year, p.facility_id, l.facility_id_with_description, p.apr_drg_code_with_description,
+  count(*) AS number_of_discharges, count(*) FILTER (WHERE in_hospital_mortality) AS in_hospital_mortality_sum,
+  count(*) FILTER (WHERE in_hospital_mortality) / count(*) AS in_hospital_mortality_rate,
+  avg(length_of_stay_number) AS length_of_stay_number_mean,
+  CAST(sum(length_of_stay_number) AS BIGINT) AS length_of_stay_number_sum,
+  """ + pct + ",\n  " + ",\n  ".join(cats) + """
+FROM prep p JOIN labels l USING (discharge_year, facility_id)
+WHERE p.discharge_year = 2014
+GROUP BY p.discharge_year, p.facility_id, l.facility_id_with_description, p.apr_drg_code_with_description"""
+
+
 def statewide_drg_profile(prepared: DataFrame, years: list[int] | None = None,
                           extra_categories: dict[str, list[str]] | None = None) -> DataFrame:
     """The wide per facility-year-DRG profile: volume, deaths, stay statistics and breakdowns.
@@ -449,5 +472,9 @@ def statewide_drg_profile(prepared: DataFrame, years: list[int] | None = None,
         *[F.col(f"`{c}`") for c in cat_cols])
 
 
+# The 2014 profile, one row per facility and DRG with the 27 declared category columns.
+STATEWIDE_DRG_PROFILE_SQL = _profile_sql()
+
+
 def statewide_drg_profile_job(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
     return statewide_drg_profile(prepared_from_tables(spark, root), years=years or [2014])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import code_label, expired_flag, is_valid_stay, safe_ratio, top_coded_stay
-from carelens.operators.current import current_discharges
+from carelens.operators.current import current_discharges, current_rows_where
 from carelens.operators.ranking import rank_rows
 from carelens.operators.stats import exact_percentiles, value_counts
 from carelens.plans.preparation import (
@@ -59,10 +59,10 @@ def facility_mortality_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- one hospital, per DRG -----------------------------------------------------
 
-# The hospital examined when none is named: the name with the most current
-# discharges in the year (ties by name).
-BUSIEST_FACILITY_SQL = r"""(SELECT facility_name FROM cur WHERE discharge_year = 2014 AND facility_name IS NOT NULL
-   GROUP BY facility_name ORDER BY count(*) DESC, facility_name LIMIT 1)"""
+# The hospital examined when none is named: the name with the most landed
+# rows in the year (ties by name).
+BUSIEST_FACILITY_SQL = r"""(SELECT facility_name FROM discharges WHERE discharge_year = 2014
+   AND facility_name IS NOT NULL GROUP BY facility_name ORDER BY count(*) DESC, facility_name LIMIT 1)"""
 
 DRG_MORTALITY_SQL = "WITH " + CURRENT_DISCHARGES_SQL + r""",
 h AS (
@@ -112,17 +112,23 @@ def drg_mortality(current: DataFrame, facility_name: str, year: int = 2014, min_
                      "rate_rank")
 
 
-def busiest_facility_name(current: DataFrame, year: int = 2014) -> str | None:
-    """The facility name with the most current discharges in ``year`` (ties by name)."""
-    top = (current.where((F.col("discharge_year") == year) & F.col("facility_name").isNotNull())
+def busiest_facility_name(landed: DataFrame, year: int = 2014) -> str | None:
+    """The facility name with the most landed rows in ``year`` (ties by name).
+
+    One scan with a partial aggregate; picking current versions is not
+    needed to choose which hospital to look at.
+    """
+    top = (landed.where((F.col("discharge_year") == year) & F.col("facility_name").isNotNull())
            .groupBy("facility_name").count()
            .orderBy(F.col("count").desc(), F.col("facility_name")).first())
     return top["facility_name"] if top else None
 
 
 def drg_mortality_job(spark: SparkSession, root: str, facility_name: str | None = None, year: int = 2014) -> DataFrame:
-    current = _current(spark, root)
-    name = facility_name or busiest_facility_name(current, year)
+    landed = read_table(spark, root, "discharges")
+    name = facility_name or busiest_facility_name(landed, year)
+    # Only the hospital's records are shuffled to pick current versions.
+    current = current_rows_where(landed, (F.col("facility_name") == name) & (F.col("discharge_year") == year))
     return drg_mortality(current, name, year).select(
         "apr_drg_with_code", "discharges", "total_days", "mean_length_of_stay", "number_of_in_hospital_deaths",
         "number_hospital_deaths_per_discharge", "number_hospital_deaths_per_patient_days", "rate_rank")

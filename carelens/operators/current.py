@@ -30,19 +30,22 @@ def current_discharges(df: DataFrame) -> DataFrame:
     return latest_versions(df, "row_id", "updated_at")
 
 
-def current_rows_where(df: DataFrame, condition, key: str = "row_id", version: str = "updated_at") -> DataFrame:
+def current_rows_where(df: DataFrame, condition, key: str = "row_id", version: str = "updated_at",
+                       broadcast_limit: int = 500_000) -> DataFrame:
     """Current versions of the records whose current version satisfies ``condition``.
 
     Only records with at least one version satisfying the condition can
-    qualify, so the rows are first semi-joined to those ids.  For a selective
-    condition (one procedure) adaptive execution broadcasts the id list and
-    only the cohort's versions are shuffled; otherwise the join's shuffle by
-    id is the one the newest-version window reuses.  The result is exact:
+    qualify.  When those ids number at most ``broadcast_limit`` (counted
+    first), the rows are semi-joined to the broadcast id list, so only the
+    matching records' versions reach the newest-version shuffle.  Beyond the
+    limit the plain newest-version window runs over all rows.  Either way the
+    shuffle keeps its map-side trimming of copies, and the result is exact:
     the condition is applied again to the current versions.
     """
     ids = df.where(condition).select(key).distinct()
-    candidates = df.join(ids, key, "left_semi")
-    return latest_versions(candidates, key, version).where(condition)
+    if ids.count() <= broadcast_limit:
+        df = df.join(F.broadcast(ids), key, "left_semi")
+    return latest_versions(df, key, version).where(condition)
 
 
 # Columns the prescriber analyses use; exact copies agree on all of them.
@@ -56,11 +59,13 @@ def distinct_prescriptions(df: DataFrame, columns: list[str] | None = None) -> D
     """Prescription rows with exact copies removed, projected to the columns the analyses use.
 
     Copies agree on every column, so a hash ``distinct`` over the projection
-    removes them.  The rows are hash-partitioned by ``npi`` first: that
-    partitioning also satisfies the distinct and every later grouping that
-    includes ``npi`` (per prescriber, per prescriber and generic, per
-    prescriber and drug, share windows), so the prescriber analyses shuffle
-    the claims once.  A prescriber holds at most one row per specialty and
-    drug, so no partition gets a hot key.
+    removes them; its partial aggregate collapses copies on every map task,
+    so even a row copied a great many times crosses the network once per
+    task.  The distinct rows are then hash-partitioned by ``npi``: that
+    partitioning satisfies every later grouping that includes ``npi`` (per
+    prescriber, per prescriber and generic, per prescriber and drug, share
+    windows), so those aggregates and windows need no further shuffle.  A
+    prescriber holds at most one row per specialty and drug, so no partition
+    gets a hot key.
     """
-    return df.select(*(columns or PRESCRIPTION_COLUMNS)).repartition("npi").distinct()
+    return df.select(*(columns or PRESCRIPTION_COLUMNS)).distinct().repartition("npi")

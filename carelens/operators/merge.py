@@ -44,11 +44,11 @@ def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str
     batch touches are read and rewritten; their values are a small list
     (bounded by the partition count) collected to the driver for pruning.
 
-    Rows are shuffled once, by ``cluster_by`` (default: the partition
-    column).  That shuffle also serves the newest-version window, and when it
-    is the partition column each stored partition is written by one task as
-    one file.  Use the key instead when one partition value can hold a large
-    share of the rows.
+    The newest version per key is picked first (its shuffle trims copies on
+    every map task); the result is then clustered by ``cluster_by`` (default:
+    the partition column) so that each stored partition is written by one
+    task as one file.  Use the key instead when one partition value can hold
+    a large share of the rows.
     """
     spark = batch.sparkSession
     cluster = cluster_by or [partition]
@@ -60,8 +60,7 @@ def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str
         rows = stored.unionByName(batch.select(*stored.columns))
     else:
         rows = batch
-    window_key = list(dict.fromkeys(cluster + list(key)))
-    merged = latest_versions(rows.repartition(*cluster), window_key, version)
+    merged = latest_versions(rows, key, version).repartition(*cluster)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(table_path))
 

@@ -113,7 +113,7 @@ def run_incremental_extract(current: DataFrame, manifest: DataFrame, store_root:
     todo = plan.where(F.col("action") == "extract").select("facility_id", "discharge_year")
     if todo.isEmpty():
         return plan
-    prepared = prepared_rows(current).join(F.broadcast(todo), ["facility_id", "discharge_year"], "left_semi")
+    prepared = prepared_rows(current).join(todo, ["facility_id", "discharge_year"], "left_semi")
     extracts, summaries = f"{store_root}/extracts", f"{store_root}/summaries"
     (prepared.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*FACILITY_YEAR).parquet(extracts))

@@ -414,7 +414,7 @@ def drg_category_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
     return drg_category_crosstab(prepared_from_tables(spark, root))
 
 
-def _profile_sql() -> str:
+def _profile_sql(extra_filter: str = "") -> str:
     cats = []
     for _, (col, values, prefix) in BREAKDOWNS.items():
         for v in values:
@@ -425,7 +425,7 @@ def _profile_sql() -> str:
     return "WITH " + PREPARED_DISCHARGES_SQL + """,
 labels AS (SELECT discharge_year, facility_id,
                   first(facility_id_with_description ORDER BY row_id) AS facility_id_with_description
-           FROM prep WHERE discharge_year = 2014 GROUP BY discharge_year, facility_id)
+           FROM prep WHERE discharge_year = 2014""" + extra_filter + """ GROUP BY discharge_year, facility_id)
 SELECT p.discharge_year, p.facility_id, l.facility_id_with_description, p.apr_drg_code_with_description,
   count(*) AS number_of_discharges, count(*) FILTER (WHERE in_hospital_mortality) AS in_hospital_mortality_sum,
   count(*) FILTER (WHERE in_hospital_mortality) / count(*) AS in_hospital_mortality_rate,
@@ -433,7 +433,7 @@ SELECT p.discharge_year, p.facility_id, l.facility_id_with_description, p.apr_dr
   CAST(sum(length_of_stay_number) AS BIGINT) AS length_of_stay_number_sum,
   """ + pct + ",\n  " + ",\n  ".join(cats) + """
 FROM prep p JOIN labels l USING (discharge_year, facility_id)
-WHERE p.discharge_year = 2014
+WHERE p.discharge_year = 2014""" + extra_filter.replace("facility_id", "p.facility_id") + """
 GROUP BY p.discharge_year, p.facility_id, l.facility_id_with_description, p.apr_drg_code_with_description"""
 
 
@@ -484,3 +484,34 @@ STATEWIDE_DRG_PROFILE_SQL = _profile_sql()
 
 def statewide_drg_profile_job(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
     return statewide_drg_profile(prepared_from_tables(spark, root), years=years or [2014])
+
+
+# The facility examined when none is named: the id with the most landed rows in the year (ties by id).
+BUSIEST_FACILITY_ID_SQL = """(SELECT facility_id FROM discharges WHERE discharge_year = 2014 AND facility_id IS NOT NULL
+   GROUP BY facility_id ORDER BY count(*) DESC, facility_id LIMIT 1)"""
+
+FACILITY_DRG_PROFILE_SQL = _profile_sql(" AND facility_id = " + BUSIEST_FACILITY_ID_SQL)
+
+
+def busiest_facility_id(landed: DataFrame, year: int = 2014) -> int | None:
+    """The facility id with the most landed rows in ``year`` (ties by id)."""
+    top = (landed.where((F.col("discharge_year") == year) & F.col("facility_id").isNotNull())
+           .groupBy("facility_id").count().orderBy(F.col("count").desc(), F.col("facility_id")).first())
+    return top["facility_id"] if top else None
+
+
+def facility_drg_profile(current: DataFrame, facility_id: int, year: int = 2014) -> DataFrame:
+    """The DRG profile of one facility-year: the statewide profile restricted to that facility and year."""
+    from carelens.plans.preparation import prepared_rows
+
+    rows = current.where((F.col("facility_id") == facility_id) & (F.col("discharge_year") == year))
+    return statewide_drg_profile(prepared_rows(rows))
+
+
+def facility_drg_profile_job(spark: SparkSession, root: str, facility_id: int | None = None,
+                             year: int = 2014) -> DataFrame:
+    landed = read_table(spark, root, "discharges")
+    fid = facility_id if facility_id is not None else busiest_facility_id(landed, year)
+    # Only this facility-year's records are shuffled to pick current versions.
+    current = current_rows_where(landed, (F.col("facility_id") == fid) & (F.col("discharge_year") == year))
+    return facility_drg_profile(current, fid, year)

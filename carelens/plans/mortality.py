@@ -40,8 +40,8 @@ def facility_mortality(current: DataFrame, year: int = 2014) -> DataFrame:
     """Crude mortality per facility name for one year, every name with a death, ranked by rate.
 
     One aggregate with ``count_if`` replaces a second pass and a join for the
-    deaths.  The reference's top-25 view is ``rate_rank <= 25`` and its
-    volume view ``discharge_count >= 1000``.
+    deaths.  The usual short lists are ``rate_rank <= 25`` (highest rates)
+    and ``discharge_count >= 1000`` (large facilities only).
     """
     g = (current.where((F.col("discharge_year") == year) & F.col("facility_name").isNotNull())
          .groupBy("facility_name").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.operators.current import distinct_prescriptions
+from carelens.operators.current import PRESCRIPTION_COLUMNS, distinct_prescriptions
 from carelens.operators.ranking import rank_rows, rank_rows_long, top_k_per_group
 from carelens.operators.stats import box_stats
 from carelens.schemas import BOX_SPECIALTIES
@@ -37,6 +37,11 @@ def all_claims_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return distinct_prescriptions(read_table(spark, root, "prescriptions"))
 
 
+def all_claims_unpartitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct claim rows of the whole file, for groupings that do not include ``npi``."""
+    return read_table(spark, root, "prescriptions").select(*PRESCRIPTION_COLUMNS).distinct()
+
+
 # --- per prescriber ------------------------------------------------------------------
 
 PRESCRIBER_PROFILE_SQL = "WITH " + STATE_RX_SQL + """
@@ -373,4 +378,4 @@ def specialty_generic_mix(rx: DataFrame, k: int = 10) -> DataFrame:
 
 
 def specialty_generic_mix_job(spark: SparkSession, root: str) -> DataFrame:
-    return specialty_generic_mix(all_claims_from_tables(spark, root))
+    return specialty_generic_mix(all_claims_unpartitioned(spark, root))

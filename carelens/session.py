@@ -26,6 +26,25 @@ def build_session(master: str | None = None, app_name: str = "carelens", conf: d
     return builder.getOrCreate()
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2,
+                 min_partitions: int = 8) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of input.
+
+    Initial shuffle partitions hold about ``target_partition_bytes`` of the
+    input each, so a full shuffle of the fact table spills little per task;
+    adaptive execution then coalesces small partitions and splits skewed ones.
+    """
+    partitions = max(min_partitions, -(-int(input_bytes) // target_partition_bytes))
+    size = f"{target_partition_bytes // 1024 ** 2}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints.
 

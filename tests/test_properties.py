@@ -45,3 +45,11 @@ def test_distributed_ranks_match_single_task_ranks(spark):
     one = {r.b: r.rank for r in rank_rows(df, order).collect()}
     many = {r.b: r.rank for r in rank_rows(df, order, single_task_limit=10, num_partitions=7).collect()}
     assert one == many and sorted(one.values()) == list(range(1, 5001))
+
+
+def test_cluster_conf_scales_partitions():
+    from carelens.session import cluster_conf
+
+    small, big = cluster_conf(10 * 1024 ** 2), cluster_conf(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)

@@ -44,23 +44,28 @@ def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str
     batch touches are read and rewritten; their values are a small list
     (bounded by the partition count) collected to the driver for pruning.
 
-    The newest version per key is picked first (its shuffle trims copies on
-    every map task); the result is then clustered by ``cluster_by`` (default:
-    the partition column) so that each stored partition is written by one
-    task as one file.  Use the key instead when one partition value can hold
-    a large share of the rows.
+    The batch's own copies and older versions are collapsed first; that
+    shuffle covers only the batch and trims copies on every map task.  The
+    stored rows hold one row per key, so after the union every key has at
+    most two rows, and a single shuffle by ``cluster_by`` (default: the
+    partition column) serves both the newest-version window and the write,
+    where each stored partition is then written by one task as one file.
+    Use the key as ``cluster_by`` when one partition value can hold a large
+    share of the rows.
     """
     spark = batch.sparkSession
     cluster = cluster_by or [partition]
+    newest = latest_versions(batch, key, version)
     if path_exists(spark, table_path):
         touched = [r[0] for r in batch.select(partition).distinct().collect()]
         if not touched:
             return
         stored = spark.read.parquet(table_path).where(F.col(partition).isin(touched))
-        rows = stored.unionByName(batch.select(*stored.columns))
+        rows = stored.unionByName(newest.select(*stored.columns))
     else:
-        rows = batch
-    merged = latest_versions(rows, key, version).repartition(*cluster)
+        rows = newest
+    window_key = list(dict.fromkeys(list(cluster) + list(key)))
+    merged = latest_versions(rows.repartition(*cluster), window_key, version)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(table_path))
 

@@ -36,12 +36,14 @@ SELECT facility_name, discharge_count, expired_count,
 FROM g WHERE expired_count > 0"""
 
 
-def facility_mortality(current: DataFrame, year: int = 2014) -> DataFrame:
+def facility_mortality(current: DataFrame, year: int = 2014, min_discharges: int | None = None,
+                       top: int | None = None) -> DataFrame:
     """Crude mortality per facility name for one year, every name with a death, ranked by rate.
 
     One aggregate with ``count_if`` replaces a second pass and a join for the
-    deaths.  The usual short lists are ``rate_rank <= 25`` (highest rates)
-    and ``discharge_count >= 1000`` (large facilities only).
+    deaths.  The usual short lists are ``top=25`` (highest rates) and
+    ``min_discharges=1000`` (large facilities only); ranks are computed over
+    every name with a death either way.
     """
     g = (current.where((F.col("discharge_year") == year) & F.col("facility_name").isNotNull())
          .groupBy("facility_name").agg(
@@ -49,7 +51,12 @@ def facility_mortality(current: DataFrame, year: int = 2014) -> DataFrame:
              F.count_if(expired_flag()).alias("expired_count"))
          .where(F.col("expired_count") > 0)
          .withColumn("expired_rate_per_discharge", safe_ratio("expired_count", "discharge_count")))
-    return rank_rows(g, [F.col("expired_rate_per_discharge").desc(), F.col("facility_name").asc()], "rate_rank")
+    ranked = rank_rows(g, [F.col("expired_rate_per_discharge").desc(), F.col("facility_name").asc()], "rate_rank")
+    if min_discharges is not None:
+        ranked = ranked.where(F.col("discharge_count") >= min_discharges)
+    if top is not None:
+        ranked = ranked.where(F.col("rate_rank") <= top)
+    return ranked
 
 
 def facility_mortality_job(spark: SparkSession, root: str) -> DataFrame:

@@ -202,3 +202,21 @@ def test_profile_equals_long_crosstab(spark):
              for r in mortality.statewide_drg_mortality(prepared).collect()}
     for (year, _, drg), w in wide.items():
         assert stats[(year, drg)].deaths == w["in_hospital_mortality_sum"]
+
+
+def test_mortality_short_lists(spark):
+    rows = [discharge(f"{n}{i}", name=n, disposition="Expired" if i < d else "Home")
+            for n, total, d in [("A", 4, 2), ("B", 2, 1), ("C", 5, 1)] for i in range(total)]
+    df = frame(spark, rows)
+    assert [r.facility_name for r in mortality.facility_mortality(df, top=2).orderBy("rate_rank").collect()] == ["A", "B"]
+    big = mortality.facility_mortality(df, min_discharges=4).collect()
+    assert sorted((r.facility_name, r.rate_rank) for r in big) == [("A", 1), ("C", 3)]
+
+
+def test_wide_drug_matrix_takes_explicit_columns(spark):
+    from carelens.plans.prescribers import wide_drug_matrix
+
+    # a drug name with a dot, made up for the test
+    long = spark.createDataFrame([(1, "A.B", 5), (1, "C", 7), (2, "C", 3)], "npi long, drug_name string, total_claim_count long")
+    wide = {r.npi: r.asDict() for r in wide_drug_matrix(long, ["A.B", "C", "D"]).collect()}
+    assert wide[2]["A.B"] == 0 and wide[1]["A.B"] == 5 and wide[1]["D"] == 0 and wide[2]["C"] == 3

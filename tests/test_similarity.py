@@ -93,3 +93,19 @@ def test_knn_classifier_beats_majority(spark):
     majority = units.specialty_desc.value_counts(normalize=True).iloc[0]
     accuracy = pred.correct.mean()
     assert accuracy >= majority, (accuracy, majority)
+
+
+def test_pair_distances_match_direct_form():
+    import numpy as np
+
+    from carelens.operators.similarity import pair_distances
+
+    rng = np.random.default_rng(3)
+    a = rng.random((60, 40)) * (rng.random((60, 40)) < 0.3)
+    a[5] = a[7]
+    a[9] = a[8] + 1e-7
+    a /= np.maximum(a.sum(axis=1, keepdims=True), 1e-300)
+    fast = pair_distances(a, a)
+    direct = np.sqrt(((a[:, None, :] - a[None, :, :]) ** 2).sum(-1))
+    assert np.allclose(fast, direct, rtol=0, atol=1e-12)
+    assert fast[5, 7] == 0.0 and np.all(np.diag(fast) == 0.0)

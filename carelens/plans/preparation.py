@@ -376,4 +376,40 @@ def unknown_facility_ids_job(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "facilities"))
 
 
+FACILITY_NAME_HISTORY_SQL = "WITH " + CURRENT_DISCHARGES_SQL + r""",
+n AS (SELECT facility_id, facility_name, min(discharge_year) AS first_year, max(discharge_year) AS last_year,
+             count(*) AS rows
+      FROM cur WHERE facility_id IS NOT NULL AND facility_name IS NOT NULL GROUP BY facility_id, facility_name)
+SELECT n.facility_id, n.facility_name, n.first_year, n.last_year, n.rows,
+       coalesce(n.facility_name = f.facility_name, false) AS is_current_name,
+       coalesce(n.facility_name = f.former_facility_name, false) AS is_former_name
+FROM n LEFT JOIN facilities f USING (facility_id)"""
+
+
+def facility_name_history(current: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Every name a facility id carries in the discharges, with its years, against the facility table.
+
+    ``is_current_name`` and ``is_former_name`` compare the exact text with
+    the facility table's current and former names; names matching neither
+    are case or spacing variants, or renames the table does not record.
+    Rows are reduced per facility and name before the (fixed, small)
+    facility table is joined.
+    """
+    names = (current.where(F.col("facility_id").isNotNull() & F.col("facility_name").isNotNull())
+             .groupBy("facility_id", "facility_name").agg(
+                 F.min("discharge_year").alias("first_year"), F.max("discharge_year").alias("last_year"),
+                 F.count(F.lit(1)).alias("rows")))
+    ref = facilities.select("facility_id", F.col("facility_name").alias("_current"),
+                            F.col("former_facility_name").alias("_former"))
+    return names.join(ref, "facility_id", "left").select(
+        "facility_id", "facility_name", "first_year", "last_year", "rows",
+        F.coalesce(F.col("facility_name") == F.col("_current"), F.lit(False)).alias("is_current_name"),
+        F.coalesce(F.col("facility_name") == F.col("_former"), F.lit(False)).alias("is_former_name"))
+
+
+def facility_name_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return facility_name_history(current_discharges(read_table(spark, root, "discharges")),
+                                 read_table(spark, root, "facilities"))
+
+
 __all__ = ["latest_versions"]

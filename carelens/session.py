@@ -61,8 +61,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        # the setting itself cannot change at run time; the context's checkpoint folder can
         root = tempfile.mkdtemp(prefix="carelens-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

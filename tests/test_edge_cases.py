@@ -7,7 +7,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from carelens.functions import code_label, expired_flag, numeric_stay, top_coded_stay
 from carelens.plans import cohorts, mortality, preparation

@@ -411,3 +411,53 @@ def facility_name_history_job(spark: SparkSession, root: str) -> DataFrame:
     return facility_name_history(current_discharges(read_table(spark, root, "discharges")),
                                  read_table(spark, root, "facilities"))
 
+
+
+FACILITY_RENAME_YEARS_SQL = "WITH " + CURRENT_DISCHARGES_SQL + r""",
+f AS (SELECT facility_id, facility_name, former_facility_name, renamed_in_year FROM facilities
+      WHERE renamed_in_year IS NOT NULL),
+y AS (SELECT f.facility_id,
+             max(c.discharge_year) FILTER (WHERE c.facility_name = f.former_facility_name) AS last_year_former_name,
+             min(c.discharge_year) FILTER (WHERE c.facility_name = f.facility_name) AS first_year_current_name
+      FROM f JOIN cur c USING (facility_id) GROUP BY f.facility_id)
+SELECT f.facility_id, f.former_facility_name, f.facility_name, f.renamed_in_year, y.last_year_former_name,
+       y.first_year_current_name,
+       coalesce(y.first_year_current_name = f.renamed_in_year
+                AND (y.last_year_former_name IS NULL OR y.last_year_former_name < f.renamed_in_year), false)
+         AS consistent
+FROM f LEFT JOIN y USING (facility_id)"""
+
+
+def facility_rename_years(current: DataFrame, facilities: DataFrame) -> DataFrame:
+    """For each facility the table marks as renamed, when the discharges switch names.
+
+    ``last_year_former_name`` and ``first_year_current_name`` are the last
+    discharge year under the former name and the first under the current
+    name (exact text).  ``consistent`` is true when the current name first
+    appears in the recorded rename year and the former name is not used from
+    that year on.  Rows are reduced per facility and name before the small
+    facility table is joined.
+    """
+    renamed = facilities.where(F.col("renamed_in_year").isNotNull()).select(
+        "facility_id", "facility_name", "former_facility_name", "renamed_in_year")
+    per_name = (current.where(F.col("facility_id").isNotNull() & F.col("facility_name").isNotNull())
+                .groupBy("facility_id", F.col("facility_name").alias("_name"))
+                .agg(F.min("discharge_year").alias("_first"), F.max("discharge_year").alias("_last")))
+    years = (per_name.join(renamed, "facility_id")
+             .groupBy("facility_id").agg(
+                 F.max(F.when(F.col("_name") == F.col("former_facility_name"), F.col("_last")))
+                 .alias("last_year_former_name"),
+                 F.min(F.when(F.col("_name") == F.col("facility_name"), F.col("_first")))
+                 .alias("first_year_current_name")))
+    out = renamed.join(years, "facility_id", "left")
+    consistent = ((F.col("first_year_current_name") == F.col("renamed_in_year"))
+                  & (F.col("last_year_former_name").isNull()
+                     | (F.col("last_year_former_name") < F.col("renamed_in_year"))))
+    return out.select("facility_id", "former_facility_name", "facility_name", "renamed_in_year",
+                      "last_year_former_name", "first_year_current_name",
+                      F.coalesce(consistent, F.lit(False)).alias("consistent"))
+
+
+def facility_rename_years_job(spark: SparkSession, root: str) -> DataFrame:
+    return facility_rename_years(current_discharges(read_table(spark, root, "discharges")),
+                                 read_table(spark, root, "facilities"))

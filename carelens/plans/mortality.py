@@ -315,6 +315,37 @@ def payer_mix_by_facility_job(spark: SparkSession, root: str) -> DataFrame:
     return payer_mix_by_facility(_current(spark, root))
 
 
+PAYER_MIX_TREND_SQL = "WITH " + CURRENT_DISCHARGES_SQL + r""",
+g AS (SELECT discharge_year, source_of_payment_1, count(*) AS discharges FROM cur
+      GROUP BY discharge_year, source_of_payment_1),
+s AS (SELECT *, discharges / sum(discharges) OVER (PARTITION BY discharge_year) AS share FROM g)
+SELECT a.discharge_year, a.source_of_payment_1, a.discharges, a.share, b.share AS previous_share,
+       a.share - b.share AS change
+FROM s a LEFT JOIN s b ON b.discharge_year = a.discharge_year - 1
+  AND b.source_of_payment_1 IS NOT DISTINCT FROM a.source_of_payment_1"""
+
+
+def payer_mix_trend(current: DataFrame) -> DataFrame:
+    """Statewide share of discharges per primary payer and year, beside the previous year's share.
+
+    The null payer is its own group.  Shares come from one aggregate and a
+    window over the small (year, payer) table; the previous year is a lag per
+    payer, used only when it is exactly one year earlier.
+    """
+    g = current.groupBy("discharge_year", "source_of_payment_1").agg(F.count(F.lit(1)).alias("discharges"))
+    g = g.withColumn("share", safe_ratio(F.col("discharges"), F.sum("discharges").over(
+        Window.partitionBy("discharge_year"))))
+    w = Window.partitionBy("source_of_payment_1").orderBy("discharge_year")
+    prev = F.when(F.lag("discharge_year").over(w) == F.col("discharge_year") - 1, F.lag("share").over(w))
+    out = g.withColumn("previous_share", prev)
+    return out.select("discharge_year", "source_of_payment_1", "discharges", "share", "previous_share",
+                      (F.col("share") - F.col("previous_share")).alias("change"))
+
+
+def payer_mix_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return payer_mix_trend(_current(spark, root))
+
+
 AGE_GROUP_LOS_SUMMARY_SQL = "WITH " + PREPARED_DISCHARGES_SQL + r"""
 SELECT discharge_year, age_group, count(*) AS discharges, avg(length_of_stay_number) AS mean_length_of_stay,
        quantile_cont(length_of_stay_number, 0.5) AS median_length_of_stay

@@ -267,13 +267,20 @@ FROM landed l LEFT JOIN current c USING (discharge_year)"""
 
 
 def dataset_row_counts(landed: DataFrame) -> DataFrame:
-    """Rows per year as landed and as current versions, from a single shuffle by record id."""
+    """Rows per year as landed and as current versions.
+
+    Copies are first collapsed into ``(row_id, updated_at, year, count)``
+    by an aggregate with a map-side stage, so a record repeated many times
+    costs one row per task; the newest version per id is then ranked over
+    that compact table.
+    """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("row_id").orderBy(F.col("updated_at").desc())
-    ranked = landed.select("row_id", "updated_at", "discharge_year").withColumn("_v", F.row_number().over(w))
+    versions = landed.groupBy("row_id", "updated_at", "discharge_year").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("row_id").orderBy(F.col("updated_at").desc(), F.col("discharge_year").desc())
+    ranked = versions.withColumn("_v", F.row_number().over(w))
     return ranked.groupBy("discharge_year").agg(
-        F.count(F.lit(1)).alias("landed_rows"),
+        F.sum("_n").cast("bigint").alias("landed_rows"),
         F.count_if(F.col("_v") == 1).alias("current_rows"))
 
 

@@ -40,13 +40,24 @@ SELECT """ + ", ".join(DISCHARGE_COLUMNS) + " FROM cur"
 
 
 def arrival_batches(landed: DataFrame) -> list[DataFrame]:
-    """Split landed rows into batches by the year they arrived (``created_at``), oldest first.
+    """Split landed rows into batches by the UTC year they arrived (``created_at``), oldest first.
 
-    The batch list is bounded by the number of arrival years.
+    Each batch is a half-open timestamp range, which the Parquet scan can
+    check against row-group statistics, so a batch reads only the row
+    groups that may hold its rows.  The batch list is bounded by the number
+    of arrival years.
     """
-    year = F.year("created_at")
-    years = sorted(r[0] for r in landed.select(year.alias("y")).distinct().collect())
-    return [landed.where(year == y) for y in years]
+    bounds = landed.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return []
+    utc = dt.timezone.utc
+
+    def start(year: int) -> dt.datetime:
+        return dt.datetime(year, 1, 1, tzinfo=utc)
+
+    first, last = bounds["lo"].astimezone(utc).year, bounds["hi"].astimezone(utc).year
+    return [landed.where((F.col("created_at") >= F.lit(start(y))) & (F.col("created_at") < F.lit(start(y + 1))))
+            for y in range(first, last + 1)]
 
 
 def discharges_current_merge(batches: list[DataFrame], table_path: str, rerun_first: bool = True) -> DataFrame:

@@ -53,3 +53,65 @@ def test_cluster_conf_scales_partitions():
     small, big = cluster_conf(10 * 1024 ** 2), cluster_conf(100 * 1024 ** 4)
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+
+
+def _paged(records, limit, start):
+    import datetime as dt
+    import json
+
+    pages, offset, when = [], 0, start
+    while True:
+        chunk = records[offset:offset + limit]
+        when += dt.timedelta(seconds=1)
+        pages.append((1, "tag", "", offset, limit, when, 200, json.dumps(chunk)))
+        if len(chunk) < limit:
+            return pages
+        offset += limit
+
+
+def test_landing_does_not_depend_on_page_size(spark):
+    import datetime as dt
+    import json
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from carelens.sources.portal import land_pages
+
+    schema = ("run_id long, dataset_tag string, query string, page_offset long, page_limit int, "
+              "fetched_at timestamp, http_status int, body string")
+    t0 = dt.datetime(2016, 1, 1)
+
+    # records, page sizes and a refetch are generated for the test
+    @settings(max_examples=6, deadline=None)
+    @given(n=st.integers(0, 23), limit=st.integers(1, 9), refetch=st.booleans())
+    def check(n, limit, refetch):
+        records = [{":id": f"r{i}", "length_of_stay": i if i % 3 else str(i), "gender": None if i % 4 == 0 else "F"}
+                   for i in range(n)]
+        pages = _paged(records, limit, t0)
+        if refetch:
+            pages.append((1, "tag", "", 0, limit, t0 - dt.timedelta(days=1), 503, json.dumps({"error": True})))
+            pages.append((1, "tag", "", 0, limit, t0 + dt.timedelta(days=1), 200, json.dumps(records[:limit])))
+        got = sorted((r.row_id, r.length_of_stay, r.gender) for r in land_pages(spark.createDataFrame(pages, schema))
+                     .collect())
+        want = sorted((f"r{i}", str(i), None if i % 4 == 0 else "F") for i in range(n))
+        assert got == want
+
+    check()
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from carelens.operators.current import current_discharges
+    from carelens.sources.tables import read_table
+
+    root = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        out = {}
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            current = current_discharges(read_table(spark, root, "discharges"))
+            out[parts] = sorted(tuple(r) for r in mortality.facility_mortality(current).collect())
+        assert out["1"] == out["13"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

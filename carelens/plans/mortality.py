@@ -553,3 +553,37 @@ def facility_drg_profile_job(spark: SparkSession, root: str, facility_id: int |
     # Only this facility-year's records are shuffled to pick current versions.
     current = current_rows_where(landed, (F.col("facility_id") == fid) & (F.col("discharge_year") == year))
     return facility_drg_profile(current, fid, year)
+
+
+def los_outlier_facilities(prepared: DataFrame, min_discharges: int = 10, min_facilities: int = 4) -> DataFrame:
+    """Facilities whose mean stay for a DRG and year lies outside the box-plot fences of all facilities.
+
+    Per (year, DRG), each facility with at least ``min_discharges`` prepared
+    rows has a mean stay; among groups with at least ``min_facilities`` such
+    facilities, the quartiles of those means give fences at 1.5 IQR, and a
+    facility beyond a fence is reported as ``high`` or ``low``.  Facility
+    means come from one aggregate; the quartiles are exact over the (small)
+    table of facility means.
+    """
+    keys = ["discharge_year", "apr_drg_code_with_description"]
+    fac = (prepared.groupBy(*keys, "facility_id").agg(
+        F.count(F.lit(1)).alias("discharges"), F.avg("length_of_stay_number").alias("mean_length_of_stay"))
+        .where(F.col("discharges") >= min_discharges))
+    quart = fac.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_facilities"),
+        F.percentile(F.col("mean_length_of_stay"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+    quart = (quart.where(F.col("_facilities") >= min_facilities)
+             .select(*keys, F.col("_q")[0].alias("group_q1"), F.col("_q")[1].alias("group_q3")))
+    iqr = F.col("group_q3") - F.col("group_q1")
+    out = (fac.join(quart, keys)
+           .withColumn("low_fence", F.col("group_q1") - 1.5 * iqr)
+           .withColumn("high_fence", F.col("group_q3") + 1.5 * iqr))
+    direction = (F.when(F.col("mean_length_of_stay") > F.col("high_fence"), F.lit("high"))
+                 .when(F.col("mean_length_of_stay") < F.col("low_fence"), F.lit("low")))
+    return (out.withColumn("direction", direction).where(F.col("direction").isNotNull())
+            .select(*keys, "facility_id", "discharges", "mean_length_of_stay", "group_q1", "group_q3",
+                    "low_fence", "high_fence", "direction"))
+
+
+def los_outlier_facilities_job(spark: SparkSession, root: str) -> DataFrame:
+    return los_outlier_facilities(prepared_from_tables(spark, root))

@@ -115,3 +115,27 @@ def test_results_do_not_depend_on_partition_count(spark):
         assert out["1"] == out["13"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_los_outliers_match_brute_force(spark):
+    import numpy as np
+
+    prepared = prepared_from_tables(spark, data_dir("sf0.01"))
+    got = mortality.los_outlier_facilities(prepared, min_discharges=3, min_facilities=4).toPandas()
+    rows = prepared.select("discharge_year", "apr_drg_code_with_description", "facility_id",
+                           "length_of_stay_number").toPandas()
+    fac = (rows.groupby(["discharge_year", "apr_drg_code_with_description", "facility_id"])["length_of_stay_number"]
+           .agg(["count", "mean"]).reset_index())
+    fac = fac[fac["count"] >= 3]
+    want = set()
+    for key, g in fac.groupby(["discharge_year", "apr_drg_code_with_description"]):
+        if len(g) < 4:
+            continue
+        q1, q3 = np.percentile(g["mean"], [25, 75])
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        for r in g.itertuples():
+            if r.mean > hi + 1e-9 or r.mean < lo - 1e-9:
+                want.add((key[0], key[1], r.facility_id, "high" if r.mean > hi else "low"))
+    have = {(r.discharge_year, r.apr_drg_code_with_description, r.facility_id, r.direction)
+            for r in got.itertuples()}
+    assert have == want

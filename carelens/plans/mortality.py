@@ -596,7 +596,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY discharge_year, apr_drg_code_wit
                                    ORDER BY n DESC, facility_id) AS k,
              n / sum(n) OVER (PARTITION BY discharge_year, apr_drg_code_with_description) AS share FROM f)
 SELECT discharge_year, apr_drg_code_with_description, CAST(sum(n) AS BIGINT) AS discharges, count(*) AS facilities,
-       sum(share) FILTER (WHERE k = 1) AS top1_share, sum(share) FILTER (WHERE k <= 5) AS top5_share,
+       sum(share) FILTER (WHERE k = 1) AS top_facility_share, sum(share) FILTER (WHERE k <= 5) AS top_five_share,
        sum(share * share) AS herfindahl
 FROM r GROUP BY discharge_year, apr_drg_code_with_description"""
 
@@ -604,7 +604,7 @@ FROM r GROUP BY discharge_year, apr_drg_code_with_description"""
 def drg_volume_concentration(prepared: DataFrame) -> DataFrame:
     """How concentrated each DRG's discharges are across facilities, per year.
 
-    ``top1_share`` and ``top5_share`` are the shares of the busiest one and
+    ``top_facility_share`` and ``top_five_share`` are the shares of the busiest one and
     five facilities (ties by facility id); ``herfindahl`` is the sum of
     squared facility shares (1 when one facility has them all).  Rows are
     reduced per facility first; the ranking window runs over that small table.
@@ -616,8 +616,8 @@ def drg_volume_concentration(prepared: DataFrame) -> DataFrame:
               .withColumn("_share", safe_ratio(F.col("_n"), F.sum("_n").over(group))))
     return ranked.groupBy(*keys).agg(
         F.sum("_n").cast("bigint").alias("discharges"), F.count(F.lit(1)).alias("facilities"),
-        F.sum(F.when(F.col("_k") == 1, F.col("_share"))).alias("top1_share"),
-        F.sum(F.when(F.col("_k") <= 5, F.col("_share"))).alias("top5_share"),
+        F.sum(F.when(F.col("_k") == 1, F.col("_share"))).alias("top_facility_share"),
+        F.sum(F.when(F.col("_k") <= 5, F.col("_share"))).alias("top_five_share"),
         F.sum(F.col("_share") * F.col("_share")).alias("herfindahl"))
 
 

@@ -623,3 +623,35 @@ def drg_volume_concentration(prepared: DataFrame) -> DataFrame:
 
 def drg_volume_concentration_job(spark: SparkSession, root: str) -> DataFrame:
     return drg_volume_concentration(prepared_from_tables(spark, root))
+
+
+# Dispositions that are not a destination: going home, and death in hospital.
+HOME_DISPOSITIONS = ["Home or Self Care", "Home w/ Home Health Services", "Expired"]
+
+TRANSFER_DESTINATIONS_SQL = "WITH " + CURRENT_DISCHARGES_SQL + r""",
+f AS (SELECT discharge_year, facility_id, patient_disposition, count(*) AS discharges FROM cur
+      WHERE facility_id IS NOT NULL GROUP BY discharge_year, facility_id, patient_disposition),
+t AS (SELECT *, discharges / sum(discharges) OVER (PARTITION BY discharge_year, facility_id) AS share FROM f)
+SELECT discharge_year, facility_id, patient_disposition, discharges, share FROM t
+WHERE patient_disposition IS NOT NULL
+  AND patient_disposition NOT IN ('Home or Self Care', 'Home w/ Home Health Services', 'Expired')"""
+
+
+def transfer_destinations(current: DataFrame, home: list[str] | None = None) -> DataFrame:
+    """Per facility and year, discharges to each destination other than home, with their share of all discharges.
+
+    Home and in-hospital death are not destinations.  The share is over all
+    the facility-year's discharges (home, deaths and unknown dispositions
+    included), so the listed shares sum to the fraction sent elsewhere.  One aggregate per (year, facility, disposition) and a window
+    over that small table.
+    """
+    g = (current.where(F.col("facility_id").isNotNull())
+         .groupBy("discharge_year", "facility_id", "patient_disposition").agg(F.count(F.lit(1)).alias("discharges")))
+    g = g.withColumn("share", safe_ratio(F.col("discharges"), F.sum("discharges").over(
+        Window.partitionBy("discharge_year", "facility_id"))))
+    away = F.col("patient_disposition").isNotNull() & ~F.col("patient_disposition").isin(home or HOME_DISPOSITIONS)
+    return g.where(away).select("discharge_year", "facility_id", "patient_disposition", "discharges", "share")
+
+
+def transfer_destinations_job(spark: SparkSession, root: str) -> DataFrame:
+    return transfer_destinations(_current(spark, root))

@@ -102,6 +102,10 @@ def procedure_cohort_summary(current: DataFrame, procedure: int = KIDNEY_TRANSPL
 
 
 def procedure_cohort_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and mean stay by facility and by age group; cases by disposition and disposition x facility.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return procedure_cohort_summary(_current(spark, root))
 
 
@@ -129,6 +133,10 @@ def procedure_trend(current: DataFrame, procedure: int = KIDNEY_TRANSPLANT) -> D
 
 
 def procedure_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cases per year (raw stays counted before parsing) and mean numeric stay per facility name.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return procedure_trend(_current(spark, root))
 
 
@@ -181,6 +189,10 @@ def facility_year_los_margins(current: DataFrame, procedure: int = KIDNEY_TRANSP
 
 
 def facility_year_los_margins_job(spark: SparkSession, root: str) -> DataFrame:
+    """Facility x year cases, mean and median stay with ``All`` margins recomputed from rows.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_year_los_margins(_current(spark, root))
 
 
@@ -211,6 +223,10 @@ def transplant_los_box_stats(current: DataFrame, procedure: int = KIDNEY_TRANSPL
 
 
 def transplant_los_box_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of numeric stay per year, over all stays and over stays of at most 20 days.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return transplant_los_box_stats(_current(spark, root))
 
 
@@ -240,6 +256,10 @@ def los_density_profile(current: DataFrame, procedure: int = KIDNEY_TRANSPLANT,
 
 
 def los_density_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian kernel density of stay on a 100-point grid per age group and gender.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return los_density_profile(_current(spark, root))
 
 
@@ -266,6 +286,10 @@ def admit_weekday_counts(current: DataFrame, procedure: int = KIDNEY_TRANSPLANT,
 
 
 def admit_weekday_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions per weekday, Sunday first, with absent days as 0.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return admit_weekday_counts(_current(spark, root))
 
 
@@ -287,6 +311,10 @@ def masked_outlier_stays(current: DataFrame, procedure: int = KIDNEY_TRANSPLANT,
 
 
 def masked_outlier_stays_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every cohort row kept; rows with a stay above ``limit`` (or no stay) have all columns blanked.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return masked_outlier_stays(_current(spark, root))
 
 
@@ -313,4 +341,8 @@ def transplant_center_outcomes(current: DataFrame, procedure: int = KIDNEY_TRANS
 
 
 def transplant_center_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cases, deaths, death rate, mean and median stay per facility and year for one procedure.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return transplant_center_outcomes(_current(spark, root))

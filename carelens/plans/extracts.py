@@ -75,6 +75,10 @@ def discharges_current_merge(batches: list[DataFrame], table_path: str, rerun_fi
 
 
 def discharges_current_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge batches one after another into the current table; optionally merge the first one again.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     landed = read_table(spark, root, "discharges")
     return discharges_current_merge(arrival_batches(landed), new_run_folder(spark, "current") + "/discharges")
 
@@ -144,6 +148,10 @@ def run_incremental_extract(current: DataFrame, manifest: DataFrame, store_root:
 
 
 def incremental_facility_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild only the facility-years marked ``extract`` and record them in the store's manifest.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     current = current_discharges(read_table(spark, root, "discharges"))
     return run_incremental_extract(current, read_table(spark, root, "extract_manifest"),
                                    new_run_folder(spark, "extract-store"), [2014])
@@ -179,5 +187,9 @@ def statewide_run(prepared: DataFrame, out_root: str, years: list[int] | None =
 
 
 def run_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write per facility-year extracts and DRG summaries as CSV, and the run manifest as JSON.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     prepared = prepared_rows(current_discharges(read_table(spark, root, "discharges")))
     return statewide_run(prepared, new_run_folder(spark, "statewide"), [2014])

@@ -60,6 +60,10 @@ def facility_mortality(current: DataFrame, year: int = 2014, min_discharges: int
 
 
 def facility_mortality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Crude mortality per facility name for one year, every name with a death, ranked by rate.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_mortality(_current(spark, root)).select(
         "facility_name", "discharge_count", "expired_count", "expired_rate_per_discharge", "rate_rank")
 
@@ -132,6 +136,10 @@ def busiest_facility_name(landed: DataFrame, year: int = 2014) -> str | None:
 
 
 def drg_mortality_job(spark: SparkSession, root: str, facility_name: str | None = None, year: int = 2014) -> DataFrame:
+    """Deaths, stay days and death rates per DRG (width-3 label) for one hospital and year.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     landed = read_table(spark, root, "discharges")
     name = facility_name or busiest_facility_name(landed, year)
     # Only the hospital's records are shuffled to pick current versions.
@@ -157,6 +165,10 @@ def facility_discharge_counts(current: DataFrame, year: int = 2014) -> DataFrame
 
 
 def facility_discharge_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Discharges per facility id (the null id is its own group), largest first.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_discharge_counts(_current(spark, root)).select("facility_id", "discharges", "volume_rank")
 
 
@@ -171,6 +183,10 @@ def disposition_counts(current: DataFrame, year: int = 2014) -> DataFrame:
 
 
 def disposition_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Discharges per disposition, the null disposition included.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return disposition_counts(_current(spark, root))
 
 
@@ -202,6 +218,10 @@ def statewide_drg_mortality(prepared: DataFrame) -> DataFrame:
 
 
 def statewide_drg_mortality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, deaths, rate and mean stay per year and DRG, zero-death groups kept.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return statewide_drg_mortality(prepared_from_tables(spark, root))
 
 
@@ -245,6 +265,10 @@ def facility_drg_mortality_comparison(prepared: DataFrame, min_discharges: int =
 
 
 def facility_drg_mortality_comparison_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each facility's DRG death rate beside the statewide rate for that year and DRG.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_drg_mortality_comparison(prepared_from_tables(spark, root))
 
 
@@ -274,6 +298,10 @@ def facility_year_mortality_trend(current: DataFrame) -> DataFrame:
 
 
 def facility_year_mortality_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Death rate per facility and year beside the same facility's rate one year earlier.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_year_mortality_trend(_current(spark, root))
 
 
@@ -292,6 +320,10 @@ def severity_risk_mortality(current: DataFrame) -> DataFrame:
 
 
 def severity_risk_mortality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Death rate per year, severity code and mortality risk; null values form their own groups.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return severity_risk_mortality(_current(spark, root))
 
 
@@ -312,6 +344,10 @@ def payer_mix_by_facility(current: DataFrame) -> DataFrame:
 
 
 def payer_mix_by_facility_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each facility-year's discharges per primary payer (null payer included).
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return payer_mix_by_facility(_current(spark, root))
 
 
@@ -343,6 +379,10 @@ def payer_mix_trend(current: DataFrame) -> DataFrame:
 
 
 def payer_mix_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Statewide share of discharges per primary payer and year, beside the previous year's share.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return payer_mix_trend(_current(spark, root))
 
 
@@ -367,6 +407,10 @@ def age_group_los_summary(prepared: DataFrame) -> DataFrame:
 
 
 def age_group_los_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Discharges, mean and exact median stay per year and age group.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return age_group_los_summary(prepared_from_tables(spark, root))
 
 
@@ -396,6 +440,10 @@ def drg_los_percentiles(prepared: DataFrame) -> DataFrame:
 
 
 def drg_los_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact interpolated stay percentiles per year and DRG.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return drg_los_percentiles(prepared_from_tables(spark, root))
 
 
@@ -417,6 +465,10 @@ def drg_los_percentiles_approx(prepared: DataFrame, accuracy: int = 10000) -> Da
 
 
 def drg_los_percentiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate stay percentiles (p25 to p99) per year and DRG with a bounded rank error.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return drg_los_percentiles_approx(prepared_from_tables(spark, root))
 
 
@@ -449,6 +501,10 @@ def drg_category_crosstab(prepared: DataFrame) -> DataFrame:
 
 
 def drg_category_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form DRG counts by age group, severity, risk, gender and payer per facility-year.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return drg_category_crosstab(prepared_from_tables(spark, root))
 
 
@@ -521,6 +577,10 @@ STATEWIDE_DRG_PROFILE_SQL = _profile_sql()
 
 
 def statewide_drg_profile_job(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
+    """The wide per facility-year-DRG profile: volume, deaths, stay statistics and breakdowns.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return statewide_drg_profile(prepared_from_tables(spark, root), years=years or [2014])
 
 
@@ -548,6 +608,10 @@ def facility_drg_profile(current: DataFrame, facility_id: int, year: int = 2014)
 
 def facility_drg_profile_job(spark: SparkSession, root: str, facility_id: int | None = None,
                              year: int = 2014) -> DataFrame:
+    """The DRG profile of one facility-year: the statewide profile restricted to that facility and year.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     landed = read_table(spark, root, "discharges")
     fid = facility_id if facility_id is not None else busiest_facility_id(landed, year)
     # Only this facility-year's records are shuffled to pick current versions.
@@ -586,6 +650,10 @@ def los_outlier_facilities(prepared: DataFrame, min_discharges: int = 10, min_fa
 
 
 def los_outlier_facilities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Facilities whose mean stay for a DRG and year lies outside the box-plot fences of all facilities.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return los_outlier_facilities(prepared_from_tables(spark, root))
 
 
@@ -622,6 +690,10 @@ def drg_volume_concentration(prepared: DataFrame) -> DataFrame:
 
 
 def drg_volume_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+    """How concentrated each DRG's discharges are across facilities, per year.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return drg_volume_concentration(prepared_from_tables(spark, root))
 
 
@@ -654,4 +726,9 @@ def transfer_destinations(current: DataFrame, home: list[str] | None = None) ->
 
 
 def transfer_destinations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per facility and year, discharges to each destination other than home, with their share of all
+    discharges.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return transfer_destinations(_current(spark, root))

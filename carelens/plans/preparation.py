@@ -91,6 +91,10 @@ def prepared_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_discharges_job(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared table: one row per valid current record with derived columns.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prepare_discharges(current_discharges(read_table(spark, root, "discharges")))
 
 
@@ -147,6 +151,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def quarantine_invalid_discharges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write valid rows, rejected rows and rejected facility-years under ``out_root``.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     paths = quarantine_discharges(current_discharges(read_table(spark, root, "discharges")),
                                   new_run_folder(spark, "quarantine"))
     return (_read_or_empty(spark, paths["quarantine"], _quarantine_schema(spark, root))
@@ -177,6 +185,10 @@ def length_of_stay_parsing(current: DataFrame) -> DataFrame:
 
 
 def length_of_stay_parsing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both stay readings side by side: top-coded 120, and strict numeric.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return length_of_stay_parsing(current_discharges(read_table(spark, root, "discharges")))
 
 
@@ -229,6 +241,10 @@ def code_labels(current: DataFrame) -> DataFrame:
 
 
 def code_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct label per kind with its row count, in one scan and one aggregate.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return code_labels(current_discharges(read_table(spark, root, "discharges")))
 
 
@@ -256,6 +272,10 @@ def row_id_revision_audit(landed: DataFrame) -> DataFrame:
 
 
 def row_id_revision_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose id arrives more than once: copies versus revisions.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return row_id_revision_audit(read_table(spark, root, "discharges"))
 
 
@@ -285,6 +305,10 @@ def dataset_row_counts(landed: DataFrame) -> DataFrame:
 
 
 def dataset_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per year as landed and as current versions.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return dataset_row_counts(read_table(spark, root, "discharges"))
 
 
@@ -311,6 +335,10 @@ def facility_label_conflicts(current: DataFrame) -> DataFrame:
 
 
 def facility_label_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Facility-years with more than one name, and the name taken from the lowest row id.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_label_conflicts(current_discharges(read_table(spark, root, "discharges")))
 
 
@@ -357,6 +385,10 @@ def undeclared_categories(prepared: DataFrame) -> DataFrame:
 
 
 def undeclared_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    """Category values that the 27 declared breakdown columns do not cover.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return undeclared_categories(prepared_from_tables(spark, root))
 
 
@@ -379,6 +411,10 @@ def unknown_facility_ids(current: DataFrame, facilities: DataFrame) -> DataFrame
 
 
 def unknown_facility_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Facility ids that the facility table does not list.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return unknown_facility_ids(current_discharges(read_table(spark, root, "discharges")),
                                 read_table(spark, root, "facilities"))
 
@@ -415,6 +451,10 @@ def facility_name_history(current: DataFrame, facilities: DataFrame) -> DataFram
 
 
 def facility_name_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every name a facility id carries in the discharges, with its years, against the facility table.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_name_history(current_discharges(read_table(spark, root, "discharges")),
                                  read_table(spark, root, "facilities"))
 
@@ -466,5 +506,9 @@ def facility_rename_years(current: DataFrame, facilities: DataFrame) -> DataFram
 
 
 def facility_rename_years_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each facility the table marks as renamed, when the discharges switch names.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return facility_rename_years(current_discharges(read_table(spark, root, "discharges")),
                                  read_table(spark, root, "facilities"))

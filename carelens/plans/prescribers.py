@@ -57,6 +57,10 @@ def prescriber_profile(rx: DataFrame) -> DataFrame:
 
 
 def prescriber_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total claims and number of drug rows per prescriber and specialty.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prescriber_profile(state_claims_from_tables(spark, root))
 
 
@@ -70,6 +74,10 @@ def prescriber_drug_matrix(rx: DataFrame) -> DataFrame:
 
 
 def prescriber_drug_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form prescriber x drug claim sums (the cells of a wide crosstab).
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prescriber_drug_matrix(state_claims_from_tables(spark, root))
 
 
@@ -100,6 +108,10 @@ def prescriber_specialty_drug_table(rx: DataFrame) -> DataFrame:
 
 
 def prescriber_specialty_drug_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each prescriber-specialty summary joined to the prescriber's per-drug claims.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prescriber_specialty_drug_table(state_claims_from_tables(spark, root))
 
 
@@ -113,6 +125,10 @@ def drug_claim_total(rx: DataFrame) -> DataFrame:
 
 
 def drug_claim_total_job(spark: SparkSession, root: str) -> DataFrame:
+    """Total claims per drug product.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return drug_claim_total(state_claims_from_tables(spark, root))
 
 
@@ -138,6 +154,10 @@ def state_prescription_counts(rx: DataFrame, row_cap: int = PORTAL_ROW_CAP) -> D
 
 
 def state_prescription_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and prescribers per state, flagging states small enough for one capped read.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return state_prescription_counts(all_claims_from_tables(spark, root))
 
 
@@ -154,6 +174,10 @@ def npi_length_counts(claims: DataFrame) -> DataFrame:
 
 
 def npi_length_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct prescriber ids per number of decimal digits (a clean file has only 10).
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return npi_length_counts(read_table(spark, root, "prescriptions"))
 
 
@@ -179,6 +203,10 @@ def prescriber_registry_lookup(claims: DataFrame, registry: DataFrame) -> DataFr
 
 
 def prescriber_registry_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct prescriber with its registry record (null when the registry lacks it).
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prescriber_registry_lookup(read_table(spark, root, "prescriptions"),
                                       read_table(spark, root, "provider_registry"))
 
@@ -202,6 +230,10 @@ def generic_shares(rx: DataFrame) -> DataFrame:
 
 
 def prescriber_generic_shares_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each prescriber's claims per generic as a fraction of its total claims (L1-normalised).
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return generic_shares(state_claims_from_tables(spark, root))
 
 
@@ -233,6 +265,10 @@ def prescriber_feature_vectors(rx: DataFrame) -> DataFrame:
 
 
 def prescriber_feature_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sparse claim vectors ``(npi, generic_index, claims)`` with the matrix dimensions on every row.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prescriber_feature_vectors(state_claims_from_tables(spark, root))
 
 
@@ -254,6 +290,10 @@ def prescriber_positions(rx: DataFrame) -> DataFrame:
 
 
 def prescriber_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-based positions of prescriber units in specialty, then npi, order.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prescriber_positions(state_claims_from_tables(spark, root))
 
 
@@ -271,6 +311,10 @@ def prescriber_top_generics(rx: DataFrame, k: int = 16) -> DataFrame:
 
 
 def prescriber_top_generics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each prescriber's ``k`` most-claimed generics, ranked from 1 (ties by name).
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return prescriber_top_generics(state_claims_from_tables(spark, root))
 
 
@@ -299,6 +343,10 @@ def prescriber_claims_by_drug(claims: DataFrame, npi: int) -> DataFrame:
 
 
 def prescriber_claims_by_drug_job(spark: SparkSession, root: str, npi: int | None = None) -> DataFrame:
+    """All distinct rows of one prescriber, most claims first.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     claims = read_table(spark, root, "prescriptions")
     return prescriber_claims_by_drug(claims, npi if npi is not None else lowest_npi(claims))
 
@@ -323,6 +371,10 @@ def drug_count_box_stats(rx: DataFrame, specialties: list[str] | None = None) ->
 
 
 def drug_count_box_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of drug rows per prescriber for a few specialties.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return drug_count_box_stats(state_claims_from_tables(spark, root))
 
 
@@ -356,6 +408,10 @@ def generic_prescriber_summary(rx: DataFrame) -> DataFrame:
 
 
 def generic_prescriber_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prescribers, products, claims and cost per generic, nationwide, ranked by claims.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return generic_prescriber_summary(all_claims_from_tables(spark, root))
 
 
@@ -378,4 +434,8 @@ def specialty_generic_mix(rx: DataFrame, k: int = 10) -> DataFrame:
 
 
 def specialty_generic_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each specialty's top ``k`` generics by claims with their share of the specialty's claims.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return specialty_generic_mix(all_claims_unpartitioned(spark, root))

@@ -91,6 +91,10 @@ def land_portal_pages(pages: DataFrame, out_path: str) -> DataFrame:
 
 
 def land_portal_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the pages as a Parquet table at ``out_path`` and return it.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return land_portal_pages(read_table(spark, root, "portal_pages"), new_run_folder(spark, "landed") + "/records")
 
 
@@ -164,6 +168,10 @@ def page_completeness_check(pages: DataFrame) -> DataFrame:
 
 
 def page_completeness_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: records landed, last offset, failed and refetched offsets, and whether the read is whole.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return page_completeness_check(read_table(spark, root, "portal_pages"))
 
 
@@ -193,4 +201,8 @@ def stack_year_extracts(pages: DataFrame, catalog: DataFrame, query: str = TRANS
 
 
 def stack_year_extracts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stack the landed per-year extracts of one portal filter, tagging rows with the catalog's year.
+
+    Reads the tables under ``root`` and uses the default parameters.
+    """
     return stack_year_extracts(read_table(spark, root, "portal_pages"), read_table(spark, root, "dataset_catalog"))

@@ -20,6 +20,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +86,9 @@ class Vocabulary:
         symbols = byte_symbols()
         self.byte_ids = [ids[s] for s in symbols]
         self.last_byte_ids = [ids[s + self.suffix] for s in symbols]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(model["merges"]):
-            a, b = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[ids[a], ids[b]] = (rank, ids[a + b])
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [ids[a + b] for a, b in pairs]
         byte_of = {s: b for b, s in enumerate(symbols)}
         self.bytes_of: dict[int, bytes] = {i: s.encode() for s, i in self.special.items()}
         for s, i in ids.items():
@@ -104,39 +104,39 @@ class Vocabulary:
         parts[-1] = self.last_byte_ids[raw[-1]]
         if len(parts) > SCAN_LIMIT:
             return self._encode_long(parts)
-        merges, none = self.merges, (NO_RANK, -1)
-        ranks = [merges.get(p, none)[0] for p in zip(parts, parts[1:])]
-        while ranks:
-            lowest = min(ranks)
-            if lowest == NO_RANK:
-                break
+        rank_of = self.ranks.get
+        ranks = [*map(rank_of, zip(parts, parts[1:]), repeat(NO_RANK)), NO_RANK]
+        while (lowest := min(ranks)) != NO_RANK:
             i = ranks.index(lowest)
-            parts[i] = merges[parts[i], parts[i + 1]][1]
+            parts[i] = new = self.merged[lowest]
             del parts[i + 1], ranks[i]
-            if i < len(ranks):
-                ranks[i] = merges.get((parts[i], parts[i + 1]), none)[0]
+            if i + 1 < len(parts):
+                ranks[i] = rank_of((new, parts[i + 1]), NO_RANK)
+            else:
+                ranks[i] = NO_RANK
             if i:
-                ranks[i - 1] = merges.get((parts[i - 1], parts[i]), none)[0]
+                ranks[i - 1] = rank_of((parts[i - 1], new), NO_RANK)
         return parts
 
     def _encode_long(self, parts: list[int]) -> list[int]:
         """The same merges in the same order, with the ranks in a heap and the boundaries as links."""
         n = len(parts)
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = [(m[0], i, parts[i], parts[i + 1]) for i in range(n - 1) if (m := self.merges.get((parts[i], parts[i + 1])))]
+        ranks = self.ranks
+        heap = [(ranks[pair], i, *pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]
         heapq.heapify(heap)
         while heap:
-            _, i, a, b = heapq.heappop(heap)
+            rank, i, a, b = heapq.heappop(heap)
             j = right[i]
             if parts[i] != a or j >= n or parts[j] != b:
                 continue
-            parts[i], parts[j] = self.merges[a, b][1], -1
+            parts[i], parts[j] = self.merged[rank], -1
             right[i] = after = right[j]
             if after < n:
                 left[after] = i
             for x, y in ((left[i], i), (i, after)):
-                if x >= 0 and y < n and (m := self.merges.get((parts[x], parts[y]))):
-                    heapq.heappush(heap, (m[0], x, parts[x], parts[y]))
+                if x >= 0 and y < n and (pair := (parts[x], parts[y])) in ranks:
+                    heapq.heappush(heap, (ranks[pair], x, *pair))
         return [p for p in parts if p >= 0]
 
     def split(self, text: str) -> Iterator[tuple[int | None, list[str]]]:
@@ -208,7 +208,8 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", output: str
         values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
 
-    return df.withColumn(output, encode(F.col(text)))
+    # marked so that the optimiser runs it once, not once for each later use of its result
+    return df.withColumn(output, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_tokens(df: DataFrame, vocabulary: str, token_ids: str = "token_ids", output: str = "decoded") -> DataFrame:

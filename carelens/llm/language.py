@@ -20,7 +20,7 @@ from carelens.sources.tables import read_table
 
 STATES = 16
 WINDOW = 128
-BLOCK = 4096
+BLOCK = 1024
 TRAIN_WINDOW = 64
 #: About so many documents of each language are learned from, with one passage each.
 SAMPLE_PER_LANGUAGE = 1500
@@ -46,7 +46,7 @@ def new_weights(languages: int, states: int = STATES, seed: int = 1, dtype=np.fl
             "re_b": draw(states, 3 * states), "out": draw(2 * states, languages), "bias": np.zeros(languages, dtype)}
 
 
-def read_layer(entry: np.ndarray, recurrent: np.ndarray, x: np.ndarray, keep: list | None = None) -> np.ndarray:
+def read_layer(entry: np.ndarray, recurrent: np.ndarray, x: np.ndarray, keep: list) -> np.ndarray:
     """States of one gated layer after each byte of ``x`` (positions x texts); ``keep`` gets what the way back needs."""
     h = recurrent.shape[0]
     state = np.zeros((x.shape[1], h), entry.dtype)
@@ -56,12 +56,45 @@ def read_layer(entry: np.ndarray, recurrent: np.ndarray, x: np.ndarray, keep: li
         gates = _sigmoid(a[:, :2 * h] + g[:, :2 * h])
         z, r = gates[:, :h], gates[:, h:]
         n = np.tanh(a[:, 2 * h:] + r * g[:, 2 * h:])
-        if keep is not None:
-            keep.append((state, z, r, n, g[:, 2 * h:]))
+        keep.append((state, z, r, n, g[:, 2 * h:]))
         state = states[t] = n + z * (state - n)
     return states
 
 
+def layer_scores(entry: np.ndarray, recurrent: np.ndarray, out: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """What a layer's states add to the languages' scores at each byte of ``x``: the same states, in reused arrays.
+
+    Half of each gate's input and of the state's share go into the weights, since
+    a gate is ``(1 + tanh(input / 2)) / 2``.
+    """
+    h, texts = recurrent.shape[0], x.shape[1]
+    half = np.repeat(np.array([0.5, 1.0], entry.dtype), [2 * h, h])
+    gate_in, new_in = (np.ascontiguousarray(part) for part in np.split(entry * half, [2 * h], axis=1))
+    gate_re, new_re = (np.ascontiguousarray(part) for part in np.split(recurrent * entry.dtype.type(0.5), [2 * h], axis=1))
+    state, scores = np.zeros((texts, h), entry.dtype), np.empty((*x.shape, out.shape[1]), entry.dtype)
+    gates, from_state = np.empty((texts, 2 * h), entry.dtype), np.empty((texts, 2 * h), entry.dtype)
+    new, part = np.empty_like(state), np.empty_like(state)
+    for t, byte in enumerate(x):
+        np.take(gate_in, byte, axis=0, out=gates, mode="clip")
+        np.matmul(state, gate_re, out=from_state)
+        gates += from_state
+        np.tanh(gates, out=gates)
+        z, r = gates[:, :h], gates[:, h:]
+        np.matmul(state, new_re, out=part)
+        np.take(new_in, byte, axis=0, out=new, mode="clip")
+        new += part
+        part *= r
+        new += part
+        np.tanh(new, out=new)
+        np.subtract(state, new, out=part)
+        part *= z
+        state += new
+        state += part
+        state *= 0.5
+        np.matmul(state, out, out=scores[t])
+    return scores
+
+
 def _layer_gradients(recurrent: np.ndarray, x: np.ndarray, kept: list, up: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of a layer's entry table and recurrent weights, from those of its states ``up``."""
     back, d_recurrent = np.zeros_like(up[0]), np.zeros_like(recurrent)
@@ -147,8 +180,9 @@ def language_probabilities(w: Weights, texts: list[str | None]) -> np.ndarray:
     for start in range(0, len(rows), BLOCK):
         part = slice(start, start + BLOCK)
         x = np.ascontiguousarray(rows[part].T)
-        scores = read_layer(w["in_f"], w["re_f"], x) @ w["out"][:h] + w["bias"]
-        scores += (read_layer(w["in_b"], w["re_b"], x[::-1]) @ w["out"][h:])[::-1]
+        scores = layer_scores(w["in_f"], w["re_f"], w["out"][:h], x)
+        scores += layer_scores(w["in_b"], w["re_b"], w["out"][h:], x[::-1])[::-1]
+        scores += w["bias"]
         np.exp(scores, out=scores)
         scores /= scores.sum(axis=2, keepdims=True)
         scores *= (np.arange(WINDOW)[:, None] < filled[part])[:, :, None]

@@ -26,6 +26,13 @@ def test_gradients_match_finite_differences():
             assert abs((up - down) / (2 * step) - gradients[name].reshape(-1)[i]) < 1e-6, name
 
 
+def test_prediction_uses_the_trained_states():
+    w = language.new_weights(3, states=5)
+    x = np.random.default_rng(0).integers(0, 256, (40, 7)).astype(np.uint8)
+    states = language.read_layer(w["in_f"], w["re_f"], x, [])
+    assert np.allclose(language.layer_scores(w["in_f"], w["re_f"], w["out"][:5], x), states @ w["out"][:5], atol=1e-5)
+
+
 def test_probabilities_do_not_depend_on_the_batch():
     w = language.new_weights(3)
     texts = ["a" * 300, None, "", "é" * 70, "b" * 128, "some words " * 900]

@@ -33,3 +33,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def count_words(text: Column) -> Column:
     """Number of words of a text as bigint; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+#: Bits of the filter that ``only_wanted`` broadcasts: 16 MB at any size of the data.
+FILTER_BITS = 1 << 27
+
+
+def only_wanted(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``wanted``, without shuffling all of ``df``.
+
+    The wanted keys set bits in a filter of fixed size, which is broadcast and
+    drops most other rows where they are read; an exact join follows.
+    """
+    spot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bucket, at, bits = (unused_name(df, x) for x in ("filter_bucket", "filter_at", "filter_bits"))
+    keys = wanted.select(key).distinct()
+    marks = (keys.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias(bucket))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias(bits)))
+    byte = F.conv(F.hex(F.substring(F.col(bits), (F.col(at) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (df.withColumns({bucket: F.bitmap_bucket_number(spot), at: F.bitmap_bit_position(spot)})
+              .join(F.broadcast(marks), bucket).filter(F.getbit(byte, F.col(at) % 8) == 1).select(*df.columns))
+    return likely.join(keys, key, "left_semi")

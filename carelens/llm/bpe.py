@@ -28,10 +28,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.common import WordCache
 from carelens.sources.tables import read_table
 
 SCAN_LIMIT = 128
-CACHED_WORDS = 400_000
 NO_RANK = 1 << 60
 # how byte-level vocabularies split a text: contractions, then letters, digits or signs with one leading space
 BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -49,21 +49,6 @@ def _compiled(pattern: str) -> regex.Pattern:
     return regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}"))
 
 
-class _WordCache(dict):
-    """Word -> what ``compute`` returns for it; starts again when it is full."""
-
-    def __init__(self, compute, seed: dict | None = None):
-        super().__init__(seed or {})
-        self.compute, self.seed = compute, seed or {}
-
-    def __missing__(self, word: str):
-        if len(self) >= CACHED_WORDS + len(self.seed):
-            self.clear()
-            self.update(self.seed)
-        self[word] = value = self.compute(word)
-        return value
-
-
 class Vocabulary:
     """Words, merges and special strings of one vocabulary file (tokenizers' JSON)."""
 
@@ -95,7 +80,7 @@ class Vocabulary:
             body = s.removesuffix(self.suffix) if self.suffix else s
             self.bytes_of[i] = bytes(byte_of[c] for c in body) + (b" " if self.suffix and s != body else b"")
         self.id_bytes = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
-        self._encoded = _WordCache(lambda w: array("i", self.encode_word(w)).tobytes())
+        self._encoded = WordCache(lambda w: array("i", self.encode_word(w)).tobytes())
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word's parts after all merges."""

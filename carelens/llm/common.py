@@ -11,6 +11,25 @@ from carelens.session import new_run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: How many words a cache holds before it starts again.
+CACHED_WORDS = 250_000
+
+
+class WordCache(dict):
+    """Word -> what ``compute`` returns for it; starts again when it is full."""
+
+    def __init__(self, compute, seed: dict | None = None):
+        super().__init__(seed or {})
+        self.compute, self.seed = compute, seed or {}
+
+    def __missing__(self, word: str):
+        if len(self) >= CACHED_WORDS + len(self.seed):
+            self.clear()
+            self.update(self.seed)
+        self[word] = value = self.compute(word)
+        return value
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (column names ignore case)."""
     taken = {c.lower() for c in df.columns}

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.bpe import SharedVocabulary, Vocabulary, _WordCache, vocabulary_path
+from carelens.llm.bpe import SharedVocabulary, Vocabulary, vocabulary_path
+from carelens.llm.common import WordCache
 from carelens.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
 
-_counters: dict[str, _WordCache] = {}
+_counters: dict[str, WordCache] = {}
 
 
 def whole_tokens(vocab: Vocabulary) -> list[str]:
@@ -46,7 +47,7 @@ def count_tokens(df: DataFrame, vocabulary: str, text: str = "text", output: str
     def count(texts: pa.Array) -> pa.Array:
         vocab = shared.get()
         if shared.key not in _counters:
-            _counters[shared.key] = _WordCache(lambda w: len(vocab.encode_word(w)), dict.fromkeys(whole.value, 1))
+            _counters[shared.key] = WordCache(lambda w: len(vocab.encode_word(w)), dict.fromkeys(whole.value, 1))
         known = _counters[shared.key].__getitem__
         return pa.array([sum(1 if special is not None else sum(map(known, words))
                              for special, words in vocab.split(t.as_py() or "")) for t in texts], pa.int64())

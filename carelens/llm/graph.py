@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from carelens.llm.common import stored
@@ -33,3 +36,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = state
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def meeting_nodes(keys: DataFrame) -> DataFrame:
+    """``key``, ``node`` and the key's ``first`` node, once each, for the keys that more than one node has."""
+    by_key = W.partitionBy("key").orderBy("node")
+    ranked = keys.select("key", "node", F.first("node").over(by_key).alias("first"), F.lead("node").over(by_key).alias("next"))
+    # the last of equal rows, where the key has more than one node
+    return ranked.filter("(next IS NULL OR next != node) AND (first != node OR next IS NOT NULL)").select("key", "node", "first")
+
+
+def linked_groups(keys: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of all nodes that links connect, where linked nodes share a key.
+
+    ``compare`` gets pairs ``a``, ``b`` and returns those that are linked.  Groups
+    of nodes with a common key are not expanded to all pairs: each node is first
+    compared with the one partner it meets most often.  Only nodes that still meet
+    another component, apart from each key's largest one, are then compared with
+    all they meet.  Components come out as if all pairs had been compared.
+    """
+    meeting = stored(meeting_nodes(keys), "meeting")
+    partners = meeting.filter("first != node").groupBy("node", "first").count()
+    tried = stored(partners.groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("count", "first")).alias("a"))
+                   .select("a", "b"), "tried")
+    links = stored(compare(tried), "links")
+    groups = connected_components(links)
+
+    member = meeting.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shares = member.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    divided = stored(member.join(shares.select("key", "main"), "key"), "divided")
+    apart = divided.filter("component != main").select("key", F.col("node").alias("x"), F.col("component").alias("of_x"))
+    met = apart.join(divided, "key").filter("component != of_x")
+    left = met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    late = compare(stored(left.join(known, ["a", "b"], "left_anti"), "left"))
+    return connected_components(links.unionByName(late))

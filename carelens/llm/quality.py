@@ -34,16 +34,23 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 SPACE = 0x20
 CACHED_WORDS = 300_000
+TEXTS_AT_ONCE = 100
+#: Blocks of this size keep their arrays in the processor's cache.
+WORDS_AT_ONCE = 8_000
 
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 # ---------------------------------------------------------------- counts per text
 
-def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
-    """Words, code points in words, symbols, repeated lines, and words in repeated 3-word windows."""
+def split_words(text: str | None) -> tuple[bytes, list[bytes]]:
+    """The text's bytes and its words; bytes split at the space and the ASCII controls from tab to carriage return."""
     raw = (text or "").encode("utf-8", "surrogatepass")
-    words = raw.split()  # bytes split at the space and the ASCII controls from tab to carriage return
+    return raw, raw.split()
+
+
+def text_counts(raw: bytes, words: list[bytes]) -> tuple[int, int, int, int, int]:
+    """Words, code points in words, symbols, repeated lines, and words in repeated 3-word windows."""
     joined = np.frombuffer(b"".join(words), dtype=np.uint8)
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     lines = [line for line in raw.split(b"\n") if line.split(None, 1)]
@@ -58,9 +65,15 @@ def _repeated_words(words: list[bytes]) -> int:
     ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
     if len(numbers) == len(words):
         return 0
-    pairs = np.unique(ids[:-1] * len(numbers) + ids[1:], return_inverse=True)[1]
-    _, which, times = np.unique(pairs[:-1] * len(numbers) + ids[2:], return_inverse=True, return_counts=True)
-    twice = times[which] > 1
+    pairs = ids[:-1] * len(numbers) + ids[1:]
+    if len(numbers) > 1 << 20:  # three numbers would not fit 64 bits
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    windows = pairs[:-1] * len(numbers) + ids[2:]
+    in_order = np.sort(windows)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeated):
+        return 0
+    twice = repeated[np.minimum(np.searchsorted(repeated, windows), len(repeated) - 1)] == windows
     covered = np.zeros(len(words), bool)
     for k in range(3):
         covered[k:len(words) - 2 + k] |= twice
@@ -82,6 +95,18 @@ def byte_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts[word] + within], word
 
 
+def weighted_grams(words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of the words, sorted, and the sum of the weights of the words that hold each."""
+    grams, sums = [np.zeros(0, np.uint64)], [np.zeros(0)]
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        keys, word = byte_windows(words[start:start + WORDS_AT_ONCE])
+        own, which = np.unique(keys, return_inverse=True)
+        grams.append(own)
+        sums.append(np.bincount(which, weights[start:start + WORDS_AT_ONCE][word]))
+    every, which = np.unique(np.concatenate(grams), return_inverse=True)
+    return every, np.bincount(which, np.concatenate(sums), minlength=len(every))
+
+
 def _suffix(keys: np.ndarray, order: int) -> np.ndarray:
     return keys & np.uint64((1 << (8 * order)) - 1)
 
@@ -149,11 +174,9 @@ def ngram_counts(df: DataFrame, text: str, lang: str) -> DataFrame:
         for batch in batches:
             words: dict[str | None, Counter] = {}
             for t, language in zip(batch.column(0), batch.column(1).to_pylist()):
-                words.setdefault(language, Counter()).update((t.as_py() or "").encode("utf-8", "surrogatepass").split())
+                words.setdefault(language, Counter()).update(split_words(t.as_py())[1])
             for language, seen in words.items():
-                keys, word = byte_windows(list(seen))
-                grams, which = np.unique(keys, return_inverse=True)
-                n = np.bincount(which, np.fromiter(seen.values(), np.float64, len(seen))[word], minlength=len(grams))
+                grams, n = weighted_grams(list(seen), np.fromiter(seen.values(), np.float64, len(seen)))
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
                                                   pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
@@ -184,7 +207,7 @@ class _WordScores(dict):
     def learn(self, words: set[bytes]) -> None:
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(words - self.keys())
+        new = [w for w in words if w not in self]
         if new:
             keys, word = byte_windows(new)
             self.update(zip(new, np.bincount(word, log_probabilities(self.model, keys)).tolist()))
@@ -201,15 +224,16 @@ def score_texts(df: DataFrame, models: dict[str | None, list], text: str, lang:
         scores = {language: _WordScores(model) for language, model in shared.value.items()}
         for texts, languages in batches:
             rows = []
-            for t, language in zip(texts, languages.to_pylist()):
-                t = t.as_py()
-                words = (t or "").encode("utf-8", "surrogatepass").split()
-                known = scores.get(language)
-                value = None
-                if words and known is not None:
-                    known.learn(set(words))
-                    value = -sum(map(known.__getitem__, words)) / (sum(map(len, words)) + len(words))
-                rows.append((*text_counts(t), value))
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+                their = languages.slice(start, TEXTS_AT_ONCE).to_pylist()
+                split = [split_words(t) for t in some]
+                for language, known in scores.items():
+                    known.learn({w for (_, words), x in zip(split, their) if x == language for w in words})
+                for (raw, words), language in zip(split, their):
+                    known, length = scores.get(language), sum(map(len, words)) + len(words)
+                    value = -sum(map(known.__getitem__, words)) / length if words and known is not None else None
+                    rows.append((*text_counts(raw, words), value))
             columns = list(zip(*rows)) if rows else [()] * 6
             names = [c.split()[0] for c in STATS.split(", ")] + ["log_perplexity"]
             kinds = [*repeat(pa.int64(), 5), pa.float64()]

@@ -26,7 +26,7 @@ def test_counts_match_plain_loops():
     letters = "ab  \n\n\t\x0b\x1c\x85é#|<中 "
     texts = [None, "", " \n ", "a a a a a", "x y z x y z", "\r\n\r\na\n\na"] + ["".join(rng.choice(letters) for _ in range(rng.randrange(80))) for _ in range(400)]
     for text in texts:
-        assert quality.text_counts(text) == _plain_counts(text), repr(text)
+        assert quality.text_counts(*quality.split_words(text)) == _plain_counts(text), repr(text)
 
 
 def test_model_is_a_distribution():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,34 @@ class WordCache(dict):
         return value
 
 
+_word_hashes = WordCache(xxhash.xxh3_64_intdigest)
+MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX2 = np.uint64(0xBF58476D1CE4E5B9)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit integers."""
+    x = (x ^ (x >> np.uint64(31))) * _MIX2
+    return x ^ (x >> np.uint64(29))
+
+
+def word_grams(text: str | None, size: int) -> np.ndarray:
+    """The 64-bit hashes of the text's word n-grams, in order.
+
+    ASCII letters count as lower case.  A text with fewer words is one n-gram;
+    a text without words has none.
+    """
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if not words:
+        return np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    n = min(size, len(words))
+    grams = np.full(len(words) - n + 1, n, np.uint64)
+    for k in range(n):
+        grams = grams * MIX + hashes[k:len(words) - n + 1 + k]
+    return mixed(grams)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (column names ignore case)."""
     taken = {c.lower() for c in df.columns}

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from carelens.llm.common import WordCache, only_wanted, stored
+from carelens.llm.common import MIX, mixed, only_wanted, stored, word_grams
 from carelens.llm.graph import connected_components
 from carelens.sources.tables import read_table
 
@@ -41,33 +41,10 @@ SMALL_SET = 40
 SAMPLE_TEXTS = 20_000
 FREQUENT_IN_SAMPLE = 4
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_MIX2 = np.uint64(0xBF58476D1CE4E5B9)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * _MIX2
-    return x ^ (x >> np.uint64(29))
-
-
-_word_hashes = WordCache(xxhash.xxh3_64_intdigest)
-
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """The sorted, distinct 64-bit hashes of the text's word n-grams.
-
-    ASCII letters count as lower case.  A text with fewer words is one n-gram;
-    a text without words has an empty set.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
-    n = min(size, len(words))
-    grams = np.full(len(words) - n + 1, n, np.uint64)
-    for k in range(n):
-        grams = grams * _MIX + hashes[k:len(words) - n + 1 + k]
-    return np.unique(_mixed(grams))
+    """The sorted, distinct hashes of the text's word n-grams."""
+    return np.unique(word_grams(text, size))
 
 
 class Segments:
@@ -81,23 +58,23 @@ class Segments:
         self.spares = 1 + self.differ // 12
         self.many, self.few = self.differ + 1 + self.spares, self.differ // 2 + 1
         salt = np.uint64(number * 2_000_003)
-        self.many_salts = _mixed((np.arange(self.many, dtype=np.uint64) + salt) * _MIX)
-        self.few_salts = _mixed((np.arange(self.few, dtype=np.uint64) + salt + np.uint64(1_000_003)) * _MIX)
+        self.many_salts = mixed((np.arange(self.many, dtype=np.uint64) + salt) * MIX)
+        self.few_salts = mixed((np.arange(self.few, dtype=np.uint64) + salt + np.uint64(1_000_003)) * MIX)
         self.many_edges, self.few_edges = (
             np.array([(i << 64) // n for i in range(1, n)], np.uint64) for n in (self.many, self.few))
 
     def _cut(self, sizes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each segment starts and ends in the sorted set, and the sum of its mixed elements."""
         bounds = np.concatenate([[0], np.searchsorted(sizes, edges), [len(sizes)]])
-        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(sizes * _MIX))])
+        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(sizes * MIX))])
         return bounds, running[bounds[1:]] - running[bounds[:-1]]
 
     def neighbourhoods(self, s: np.ndarray) -> np.ndarray:
         """Keys of the few segments and of all that one deletion makes of them."""
         bounds, sums = self._cut(s, self.few_edges)
         segment = np.repeat(np.arange(self.few), np.diff(bounds))
-        shorter = sums[segment] - _mixed(s * _MIX)
-        return np.concatenate([_mixed(sums + self.few_salts), _mixed(shorter + self.few_salts[segment])])
+        shorter = sums[segment] - mixed(s * MIX)
+        return np.concatenate([mixed(sums + self.few_salts), mixed(shorter + self.few_salts[segment])])
 
     def keys(self, s: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """The keys under which the set ``s`` meets all sets that may be similar to it."""
@@ -106,7 +83,7 @@ class Segments:
         if self.small:
             return self.neighbourhoods(s)
         bounds, sums = self._cut(s, self.many_edges)
-        filled, keys = np.diff(bounds) > 0, _mixed(sums + self.many_salts)
+        filled, keys = np.diff(bounds) > 0, mixed(sums + self.many_salts)
         if (~filled).sum() > self.spares:
             return np.concatenate([keys[filled], self.neighbourhoods(s)])
         cost = np.where(filled, 0, np.iinfo(np.int64).max)

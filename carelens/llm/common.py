@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +82,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the folder goes at the end of the block; what is read from it must be stored by then."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def count_words(text: Column) -> Column:
     """Number of words of a text as bigint; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -88,18 +104,21 @@ def count_words(text: Column) -> Column:
 FILTER_BITS = 1 << 27
 
 
-def only_wanted(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is in ``wanted``, without shuffling all of ``df``.
+def likely_wanted(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``wanted``, and a few others, without shuffling ``df``.
 
     The wanted keys set bits in a filter of fixed size, which is broadcast and
-    drops most other rows where they are read; an exact join follows.
+    drops most other rows where they are read.
     """
     spot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     bucket, at, bits = (unused_name(df, x) for x in ("filter_bucket", "filter_at", "filter_bits"))
-    keys = wanted.select(key).distinct()
-    marks = (keys.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias(bucket))
+    marks = (wanted.select(spot.alias("spot")).distinct().groupBy(F.bitmap_bucket_number("spot").alias(bucket))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias(bits)))
     byte = F.conv(F.hex(F.substring(F.col(bits), (F.col(at) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    likely = (df.withColumns({bucket: F.bitmap_bucket_number(spot), at: F.bitmap_bit_position(spot)})
-              .join(F.broadcast(marks), bucket).filter(F.getbit(byte, F.col(at) % 8) == 1).select(*df.columns))
-    return likely.join(keys, key, "left_semi")
+    return (df.withColumns({bucket: F.bitmap_bucket_number(spot), at: F.bitmap_bit_position(spot)})
+            .join(F.broadcast(marks), bucket).filter(F.getbit(byte, F.col(at) % 8) == 1).select(*df.columns))
+
+
+def only_wanted(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``wanted``; most others are dropped before the shuffle."""
+    return likely_wanted(df, wanted, key).join(wanted.select(key), key, "left_semi")

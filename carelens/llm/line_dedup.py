@@ -13,13 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.common import only_wanted, stored, unused_name
-from carelens.llm.graph import linked_groups
+from carelens.llm.graph import linked_groups, meeting_nodes
 from carelens.sources.tables import read_table
 
 EDITS = 2
@@ -49,6 +50,12 @@ def line_keys(line: str, edits: int) -> list[int]:
     return [xxhash.xxh3_64_intdigest(mark + raw[a:b]) - (1 << 63) for mark, a, b in _places(len(line), edits)]
 
 
+def letter_sketch(line: str) -> int:
+    """Which letters, by the lowest six bits of their code, occur an odd number of times; an edit changes two bits at most."""
+    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return int(np.bitwise_xor.reduce(np.int64(1) << (codes & 63).astype(np.int64)))
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions and replacements turn ``a`` into ``b``.
 
@@ -96,13 +103,14 @@ def _lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
                 for number, line in enumerate((text.as_py() or "").split("\n")):
                     if len(line) >= min_chars:
                         line_id = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
-                        rows.append((row, place, number, line_id, None if line_id in seen else line_keys(line, edits)))
+                        new = line_id not in seen
+                        rows.append((row, place, number, line_id, line_keys(line, edits) if new else None, letter_sketch(line) if new else None))
                         seen.add(line_id)
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "place", "number", "node", "keys"])
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64())
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "place", "number", "node", "keys", "sketch"])
 
-    return texts.mapInArrow(describe, "row long, place long, number int, node long, keys array<long>")
+    return texts.mapInArrow(describe, "row long, place long, number int, node long, keys array<long>, sketch long")
 
 
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS,
@@ -129,10 +137,11 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
         split = only_wanted(texts, places, "row").select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         found = stored(split.join(places, ["row", "number"]).select("node", "line").dropDuplicates(["node"]), "line-texts")
         one, other = (found.select(F.col("node").alias(n), F.col("line").alias(f"line_{n}")) for n in "ab")
-        return pairs.join(one, "a").join(other, "b").filter(near("line_a", "line_b")).select("a", "b")
+        return stored(pairs.join(one, "a").join(other, "b").filter(near("line_a", "line_b")).select("a", "b"), "links")
 
-    groups = linked_groups(lines.select("node", F.explode("keys").alias("key")), compare)
-    grouped = lines.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    meeting = stored(meeting_nodes(lines.select("node", F.explode("keys").alias("key"))), "meeting")
+    groups = linked_groups(meeting, compare, lines.filter("keys IS NOT NULL").select("node", "sketch").distinct(), 2 * edits)
+    grouped = lines.drop("keys", "sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     place = F.struct("place", "row", "number")
     first = grouped.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("times")).filter("times > 1")
     gone = grouped.join(first, "component").filter(place != F.col("first"))

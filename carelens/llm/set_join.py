@@ -28,11 +28,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from carelens.llm.common import MIX, mixed, only_wanted, stored, word_grams
-from carelens.llm.graph import connected_components
+from carelens.llm.common import MIX, WORD, likely_wanted, mixed, stored, stored_meanwhile, unused_name, word_grams
+from carelens.llm.graph import linked_groups, meeting_nodes
 from carelens.sources.tables import read_table
 
 BAND_RATIO = 1.5
@@ -136,36 +135,32 @@ def _described(texts: DataFrame, size: int, percent: int, frequent: tuple[np.nda
     return texts.select("row", "id", "text").mapInArrow(describe, "row long, id long, set_id long, n_shingles long, keys array<long>")
 
 
-def _compared(pairs: DataFrame, described: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of set ids whose sets are similar enough."""
+def _compared(pairs: DataFrame, places: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of set ids whose sets are similar enough.
 
-    @F.arrow_udf("struct<id:bigint,items:array<bigint>>")
-    def items(column: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py(), size) for t in column]
-        return pa.StructArray.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()),
-                                           pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "items"])
+    Texts travel instead of their sets, which are larger and don't compress.
+    """
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    rows = described.join(wanted, "set_id").groupBy("set_id").agg(F.min("row").alias("row"))
-    sets = stored(only_wanted(texts, rows, "row").select(items("text").alias("s")).select("s.*").dropDuplicates(["id"]), "sets")
-    one = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
-    other = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    union = F.size("items_a") + F.size("items_b") - common
-    return (pairs.join(one, "b").join(only_wanted(other, pairs, "a"), "a")
-            .filter(100 * common >= percent * union).select("a", "b"))
+    @F.arrow_udf("boolean")
+    def similar(one: pa.Array, other: pa.Array) -> pa.Array:
+        last, b, verdicts = None, None, []
+        for x, y in zip(one, other.to_pylist()):
+            a = shingle_set(x.as_py(), size)
+            last, b = (last, b) if y == last else (y, shingle_set(y, size))
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            verdicts.append(100 * common >= percent * (len(a) + len(b) - common))
+        return pa.array(verdicts, pa.bool_())
 
+    wanted = places.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    found = likely_wanted(texts.select("row", "text"), wanted, "row").join(wanted, "row").dropDuplicates(["row"])
+    with stored_meanwhile(found.select("node", "text"), "texts") as found:
+        one, other = (found.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in "ba")
+        return stored(pairs.join(one, "b").join(other, "a").filter(similar("text_b", "text_a")).select("a", "b"), "links")
 
-def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """Group the rows of ``df`` whose sets of ``size``-word n-grams overlap by ``percent`` of their union or more.
 
-    Returns one row per input row: ``key``, ``n_shingles`` and ``component_id``,
-    the smallest key that links reach from it, itself included.  ``key`` is a
-    bigint; rows without one can link others, but name no group, so a group of such
-    rows alone has a null component.  Texts without words are alone.
-    """
-    row = F.coalesce(F.col(key), F.xxhash64(text))
-    texts = df.select(row.alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+def _grouped(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """Per row of ``df``: ``row`` (a hash of key and text), ``id``, ``n_shingles`` and ``component``, null for texts without words."""
+    texts = df.select(F.xxhash64(key, text).alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     total = texts.count()
     part = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) / (1 << 30)
@@ -174,42 +169,44 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size:
     names, counts = common["key"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.int64)
     order = np.argsort(names)
 
-    described = stored(_described(texts, size, percent, (names[order], counts[order])), "described")
-    keys = described.filter("n_shingles > 0").select("set_id", F.explode("keys").alias("key"))
-    by_key = W.partitionBy("key").orderBy("set_id")
-    following = F.lead("set_id").over(by_key)
-    ranked = keys.select("key", "set_id", F.first("set_id").over(by_key).alias("first"), following.alias("next"))
-    # the last of equal rows, where the key has more than one set
-    meeting = stored(ranked.filter("(next IS NULL OR next != set_id) AND (first != set_id OR next IS NOT NULL)")
-                     .select("key", "set_id", "first"), "meeting")
-
-    partners = meeting.filter("first != set_id").groupBy("set_id", "first").count()
-    tried = stored(partners.groupBy(F.col("set_id").alias("b")).agg(F.max_by("first", F.struct("count", "first")).alias("a"))
-                   .select("a", "b"), "tried")
-    links = stored(_compared(tried, described, texts, size, percent), "links")
-    groups = connected_components(links)
-
-    # whoever still meets another group, apart from each key's largest one, is compared with all it meets
-    member = meeting.select("key", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    member = member.withColumn("component", F.coalesce("component", "set_id"))
-    shares = member.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
-    open_keys = stored(member.join(shares.select("key", "main"), "key"), "open")
-    apart = open_keys.filter("component != main").select("key", F.col("set_id").alias("x"), F.col("component").alias("of_x"))
-    met = apart.join(open_keys, "key").filter("component != of_x")
-    left = met.select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct()
-    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = _compared(stored(left.join(known, ["a", "b"], "left_anti"), "left"), described, texts, size, percent)
-    groups = connected_components(links.unionByName(late))
-
-    # components of sets become components of rows: the smallest key in any of their texts
-    rows = described.drop("keys").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rows = rows.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
+    with stored_meanwhile(_described(texts, size, percent, (names[order], counts[order])), "described") as described:
+        rows = stored(described.drop("keys"), "rows")
+        meeting = stored(meeting_nodes(described.filter("n_shingles > 0").select(F.col("set_id").alias("node"), F.explode("keys").alias("key"))), "meeting")
+    places = rows.groupBy(F.col("set_id").alias("node")).agg(F.min("row").alias("row"))
+    groups = linked_groups(meeting, lambda pairs: _compared(pairs, places, texts, size, percent))
+    rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return rows.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
+
+
+def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """Group the rows of ``df`` whose sets of ``size``-word n-grams overlap by ``percent`` of their union or more.
+
+    Returns one row per input row: ``key``, ``n_shingles`` and ``component_id``,
+    the smallest key that links reach from it, itself included.  ``key`` is a
+    bigint; rows without one can link others, but name no group, so a group of such
+    rows alone has a null component.  Texts without words are alone.
+    """
+    rows = _grouped(df, key, text, size, percent)
     smallest = rows.filter("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("smallest"))
     group = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("id"))
     return rows.join(smallest, "component", "left").select(F.col("id").alias(key), "n_shingles", group.alias("component_id"))
 
 
+def drop_similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """``df`` with one row of each group of ``similar_texts``: the one with the smallest key, null last.
+
+    Texts without words are no group, and all stay.
+    """
+    rows = _grouped(df, key, text, size, percent)
+    own = unused_name(df, "own_row")
+    place = F.struct(F.coalesce("id", F.lit((1 << 63) - 1)).alias("id"), "row")
+    first = rows.filter("component IS NOT NULL").groupBy("component").agg(F.min(place)["row"].alias(own)).select(own)
+    marked = df.withColumn(own, F.xxhash64(key, text))
+    has_words = F.coalesce(F.col(text), F.lit("")).rlike(WORD)
+    kept = marked.filter(has_words).join(first, own, "left_semi").dropDuplicates([own])
+    return kept.union(marked.filter(~has_words)).select(*df.columns)
+
+
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the size of its set of 4-word n-grams and its group at 85 % overlap."""
     return similar_texts(read_table(spark, root, "documents").select("doc_id", "text"), size=4, percent=85)

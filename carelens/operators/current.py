@@ -30,22 +30,16 @@ def current_discharges(df: DataFrame) -> DataFrame:
     return latest_versions(df, "row_id", "updated_at")
 
 
-def current_rows_where(df: DataFrame, condition, key: str = "row_id", version: str = "updated_at",
-                       broadcast_limit: int = 500_000) -> DataFrame:
+def current_rows_where(df: DataFrame, condition, key: str = "row_id", version: str = "updated_at") -> DataFrame:
     """Current versions of the records whose current version satisfies ``condition``.
 
     Only records with at least one version satisfying the condition can
-    qualify.  When those ids number at most ``broadcast_limit`` (counted
-    first), the rows are semi-joined to the broadcast id list, so only the
-    matching records' versions reach the newest-version shuffle.  Beyond the
-    limit the plain newest-version window runs over all rows.  Either way the
-    shuffle keeps its map-side trimming of copies, and the result is exact:
-    the condition is applied again to the current versions.
+    qualify, so a semi join keeps those records' versions before the newest one
+    is chosen.  Spark broadcasts the ids or filters by them as their size allows.
+    The condition is applied again to the current versions, so the result is exact.
     """
     ids = df.where(condition).select(key).distinct()
-    if ids.count() <= broadcast_limit:
-        df = df.join(F.broadcast(ids), key, "left_semi")
-    return latest_versions(df, key, version).where(condition)
+    return latest_versions(df.join(ids, key, "left_semi"), key, version).where(condition)
 
 
 # Columns the prescriber analyses use; exact copies agree on all of them.

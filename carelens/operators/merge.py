@@ -1,81 +1,75 @@
-"""Upserts into a stored table: keep the newest version of every key.
-
-Without a transactional table format the stored table is plain Parquet,
-partitioned so that a merge rewrites only the partitions a batch touches:
-
-* the discharge current table is partitioned by a hash bucket of
-  ``row_id`` (``row_bucket``), so a batch rewrites only its buckets;
-* the landed-page table is partitioned by ``run_id``.
-
-A merge reads the touched partitions, unions the batch, keeps the row with
-the greatest version per key, and writes back with dynamic partition
-overwrite, which replaces exactly the partitions present in the output.
-Merging a batch twice, or batches in another order, gives the same table.
+"""Upserts into a stored table: append each batch, read the newest version of every key.
+
+A stored table is a folder of Parquet folders, numbered in the order of writing.
+A merge appends its batch as a ``delta``; after ``COMPACT_AFTER`` of them it also
+writes the whole table as a new ``base``, and readers start from the newest base.
+Nothing that is stored is ever changed or removed, and a folder counts only when
+Spark has marked it complete.  So a merge that is killed at any point leaves the
+table as it was, and merging a batch twice, or batches in another order, gives the
+same table.  Reads and writes are spread by key over as many tasks as the data needs.
+
+One writer at a time may merge into a table.  Folders older than the newest base are no
+longer read and may be removed by whoever looks after the storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators.current import latest_versions
 
-ROW_BUCKETS = 64
-BUCKET_COLUMN = "row_bucket"
-
-
-def row_bucket(key: str = "row_id", buckets: int = ROW_BUCKETS) -> Column:
-    """Stable hash bucket of a record id."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
-def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str, partition: str,
-                 cluster_by: list[str] | None = None) -> None:
-    """Upsert ``batch`` into the Parquet table at ``table_path`` keeping the newest ``version`` per ``key``.
-
-    ``batch`` must carry the ``partition`` column, a function of the key, so
-    that all versions of a key live in one partition.  Only the partitions the
-    batch touches are read and rewritten; their values are a small list
-    (bounded by the partition count) collected to the driver for pruning.
-
-    The batch's own copies and older versions are collapsed first; that
-    shuffle covers only the batch and trims copies on every map task.  The
-    stored rows hold one row per key, so after the union every key has at
-    most two rows, and a single shuffle by ``cluster_by`` (default: the
-    partition column) serves both the newest-version window and the write,
-    where each stored partition is then written by one task as one file.
-    Use the key as ``cluster_by`` when one partition value can hold a large
-    share of the rows.
-    """
-    spark = batch.sparkSession
-    cluster = cluster_by or [partition]
-    newest = latest_versions(batch, key, version)
-    if path_exists(spark, table_path):
-        touched = [r[0] for r in batch.select(partition).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(table_path).where(F.col(partition).isin(touched))
-        rows = stored.unionByName(newest.select(*stored.columns))
-    else:
-        rows = newest
-    window_key = list(dict.fromkeys(list(cluster) + list(key)))
-    merged = latest_versions(rows.repartition(*cluster), window_key, version)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(table_path))
-
-
-def merge_current_discharges(batch: DataFrame, table_path: str, buckets: int = ROW_BUCKETS) -> None:
+COMPACT_AFTER = 12
+
+
+def stored_parts(spark: SparkSession, path: str, complete: bool = True) -> list[tuple[int, str]]:
+    """Number and label of the folders ``<number>-<label>`` below ``path``, in order; by default only complete ones."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [m for s in fs.listStatus(folder) if (m := re.fullmatch(r"(\d+)-(.+)", s.getPath().getName()))]
+    return sorted((int(m[1]), m[2]) for m in names
+                  if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{m[0]}/_SUCCESS")))
+
+
+def part_path(path: str, number: int, label: str) -> str:
+    return f"{path}/{number:08d}-{label}"
+
+
+def append_part(df: DataFrame, path: str, label: str) -> None:
+    """Write ``df`` as the next numbered folder below ``path``; what an interrupted write left keeps its number."""
+    numbers = [n for n, _ in stored_parts(df.sparkSession, path, complete=False)]
+    df.write.parquet(part_path(path, max(numbers, default=0) + 1, label))
+
+
+def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str) -> None:
+    """Upsert ``batch`` into the table at ``table_path``, where the greatest ``version`` per ``key`` counts."""
+    append_part(latest_versions(batch, key, version), table_path, "delta")
+    labels = [label for _, label in stored_parts(batch.sparkSession, table_path)]
+    if "base" not in labels[-COMPACT_AFTER:] and len(labels) >= COMPACT_AFTER:
+        append_part(read_latest(batch.sparkSession, table_path, key, version), table_path, "base")
+
+
+def read_latest(spark: SparkSession, table_path: str, key: list[str], version: str, only: DataFrame | None = None) -> DataFrame | None:
+    """The newest version of every key, or of the keys in ``only``; None if nothing is stored yet."""
+    parts = stored_parts(spark, table_path)
+    if not parts:
+        return None
+    start = max((i for i, (_, label) in enumerate(parts) if label == "base"), default=0)
+    rows = spark.read.parquet(*(part_path(table_path, *p) for p in parts[start:]))
+    if only is not None:
+        rows = rows.join(only.select(*key).distinct(), key, "left_semi")
+    return latest_versions(rows, key, version)
+
+
+def merge_current_discharges(batch: DataFrame, table_path: str) -> None:
     """Upsert discharge rows into the current table by ``row_id``, newest ``updated_at`` winning."""
-    merge_latest(batch.withColumn(BUCKET_COLUMN, row_bucket("row_id", buckets)), table_path,
-                 ["row_id"], "updated_at", BUCKET_COLUMN)
+    merge_latest(batch, table_path, ["row_id"], "updated_at")
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored current table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET_COLUMN)
+    """The stored current discharge rows."""
+    return read_latest(spark, table_path, ["row_id"], "updated_at")

@@ -263,6 +263,46 @@ def los_density_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return los_density_profile(_current(spark, root))
 
 
+LOS_DENSITY_BY_FACILITY_AND_YEAR_SQL = _cohort_sql("ccs_procedure_code = 105") + r""",
+v AS (
+  SELECT 'facility' AS profile, facility_id AS group_id, CAST(los_top AS DOUBLE) AS x FROM s WHERE discharge_year = 2014
+  UNION ALL SELECT 'facility_le40', facility_id, CAST(los_top AS DOUBLE) FROM s WHERE discharge_year = 2014 AND los_top <= 40
+  UNION ALL SELECT 'year_le20', discharge_year, CAST(los_top AS DOUBLE) FROM s WHERE los_top <= 20),
+st AS (
+  SELECT profile, group_id, count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx
+  FROM v WHERE x IS NOT NULL AND group_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+bw AS (SELECT *, sd * pow(n, -0.2) AS h FROM st),
+grid AS (
+  SELECT profile, group_id, n, h, i AS grid_index, (mn - 2 * h) + i * ((mx + 2 * h) - (mn - 2 * h)) / 99 AS x
+  FROM bw, range(100) t(i))
+SELECT g.profile, g.group_id, CAST(g.grid_index AS INTEGER) AS grid_index, g.x,
+       sum(exp(-((g.x - v.x) / g.h) * ((g.x - v.x) / g.h) / 2)) / (g.n * g.h * sqrt(2 * pi())) AS density,
+       g.h AS bandwidth
+FROM grid g JOIN v USING (profile, group_id)
+WHERE v.x IS NOT NULL GROUP BY g.profile, g.group_id, g.grid_index, g.x, g.n, g.h"""
+
+
+def los_density_by_facility_and_year(current: DataFrame, procedure: int = KIDNEY_TRANSPLANT, year: int = 2014) -> DataFrame:
+    """Gaussian kernel density of stay for one procedure, per facility of a year and per year.
+
+    ``profile`` tells the curves apart: ``facility``, ``facility_le40`` (stays of
+    at most 40 days) and ``year_le20`` (all years, at most 20 days).
+    """
+    los, in_year = F.col("_los"), F.col("discharge_year") == year
+    curves = F.array(
+        F.when(in_year, F.struct(F.lit("facility").alias("profile"), F.col("facility_id").alias("group_id"))),
+        F.when(in_year & (los <= 40), F.struct(F.lit("facility_le40").alias("profile"), F.col("facility_id").alias("group_id"))),
+        F.when(los <= 20, F.struct(F.lit("year_le20").alias("profile"), F.col("discharge_year").alias("group_id"))))
+    rows = cohort(current, procedure).withColumn("_los", top_coded_stay()).where(los.isNotNull())
+    tagged = rows.select("_los", F.explode(curves).alias("_c")).select("_los", "_c.*").where(F.col("group_id").isNotNull())
+    return gaussian_kde(tagged, ["profile", "group_id"], "_los", 100)
+
+
+def los_density_by_facility_and_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Densities of kidney transplant stays per facility of 2014 and per year."""
+    return los_density_by_facility_and_year(_current(spark, root))
+
+
 ADMIT_WEEKDAY_COUNTS_SQL = "WITH " + CURRENT_DISCHARGES_SQL + r""",
 d(admit_day_of_week, day_order) AS (VALUES ('SUN', 1), ('MON', 2), ('TUE', 3), ('WED', 4), ('THU', 5), ('FRI', 6),
                                            ('SAT', 7)),

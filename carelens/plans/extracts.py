@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.current import current_discharges, latest_versions
-from carelens.operators.merge import merge_current_discharges, path_exists, read_current
+from carelens.operators.merge import append_part, merge_current_discharges, part_path, read_current, stored_parts
 from carelens.plans.mortality import statewide_drg_profile
 from carelens.plans.preparation import CURRENT_DISCHARGES_SQL, prepared_rows
 from carelens.session import new_run_folder
@@ -108,42 +108,67 @@ def extract_plan(current: DataFrame, manifest: DataFrame, years: list[int], refr
                        F.col("extracted_at").alias("prior_extracted_at"))
 
 
+def stored_manifest(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """All entries of the store's own manifest; entries whose extract is gone have the status ``missing``."""
+    parts = stored_parts(spark, f"{store_root}/manifest")
+    if not parts:
+        return None
+    entries = spark.read.parquet(*(part_path(f"{store_root}/manifest", *p) for p in parts))
+    runs = [part_path(f"{store_root}/extracts", *p) for p in stored_parts(spark, f"{store_root}/extracts")]
+    found = None
+    for run in runs:
+        one = spark.read.schema("discharge_year int, facility_id int").parquet(run).select(F.lit(run).alias("run"), *FACILITY_YEAR).distinct()
+        found = one if found is None else found.union(one)
+    if found is None:
+        return entries.withColumn("status", F.lit("missing"))
+    there = found.withColumn("_there", F.lit(True))
+    return entries.join(there, ["run", *FACILITY_YEAR], "left").withColumn(
+        "status", F.when((F.col("status") == "ok") & F.col("_there").isNull(), "missing").otherwise(F.col("status"))).drop("_there")
+
+
+def by_facility_year(df: DataFrame) -> DataFrame:
+    """Gather each facility-year for writing; Spark splits those that are too large for one task."""
+    return df.hint("rebalance", *FACILITY_YEAR)
+
+
 def run_incremental_extract(current: DataFrame, manifest: DataFrame, store_root: str, years: list[int],
                             refresh: bool = False, now: dt.datetime | None = None) -> DataFrame:
     """Rebuild only the facility-years marked ``extract`` and record them in the store's manifest.
 
-    Prepared rows and DRG summaries of those facility-years are written with
-    dynamic partition overwrite, so every other stored partition is left
-    untouched.  New manifest entries are appended to ``<store_root>/manifest``;
-    the next run reads the given manifest plus those entries, so a second
-    run without new data writes nothing.  Returns the plan.
+    Each run writes its prepared rows and DRG summaries to numbered folders of its
+    own below ``extracts`` and ``summaries``, so what is stored stays untouched, and the
+    manifest names the folders that count.  It lists the facility-years that were
+    written; one that had an extract and has no rows any more gets the status
+    ``empty``.  The next run reads the given manifest plus the store's entries, so a
+    second run without new data writes nothing, and an extract that was lost is
+    rebuilt.  Returns the plan.
     """
     spark = current.sparkSession
-    manifest_path = f"{store_root}/manifest"
-    if path_exists(spark, manifest_path):
-        manifest = manifest.unionByName(spark.read.parquet(manifest_path), allowMissingColumns=True)
-    plan = extract_plan(current, manifest, years, refresh)
-    plan.write.mode("overwrite").parquet(f"{store_root}/last_plan")
-    plan = spark.read.parquet(f"{store_root}/last_plan")
-    todo = plan.where(F.col("action") == "extract").select("facility_id", "discharge_year")
+    own = stored_manifest(spark, store_root)
+    if own is not None:
+        manifest = manifest.unionByName(own, allowMissingColumns=True)
+    append_part(extract_plan(current, manifest, years, refresh), f"{store_root}/plans", "plan")
+    plan = spark.read.parquet(part_path(f"{store_root}/plans", *stored_parts(spark, f"{store_root}/plans")[-1]))
+    todo = plan.where(F.col("action") == "extract")
     if todo.isEmpty():
         return plan
-    prepared = prepared_rows(current).join(todo, ["facility_id", "discharge_year"], "left_semi")
     extracts, summaries = f"{store_root}/extracts", f"{store_root}/summaries"
-    (prepared.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*FACILITY_YEAR).parquet(extracts))
-    (statewide_drg_profile(prepared).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*FACILITY_YEAR).parquet(summaries))
-    stamp = now or dt.datetime.now(dt.timezone.utc)
-    entries = todo.select(
-        "facility_id", "discharge_year",
-        F.format_string(f"{extracts}/discharge_year=%d/facility_id=%d", "discharge_year", "facility_id")
-        .alias("extract_path"),
-        F.format_string(f"{summaries}/discharge_year=%d/facility_id=%d", "discharge_year", "facility_id")
-        .alias("summary_path"),
-        F.lit(stamp).cast("timestamp").alias("extracted_at"), F.lit("ok").alias("status"),
-        F.lit(None).cast("string").alias("error_message"))
-    entries.write.mode("append").parquet(manifest_path)
+    run = max((n for n, _ in stored_parts(spark, extracts, complete=False) + stored_parts(spark, summaries, complete=False)), default=0) + 1
+    extract, summary = part_path(extracts, run, "run"), part_path(summaries, run, "run")
+    prepared = prepared_rows(current).join(todo.select(*FACILITY_YEAR), FACILITY_YEAR, "left_semi")
+    by_facility_year(prepared).write.partitionBy(*FACILITY_YEAR).parquet(extract)
+    written = spark.read.schema(prepared.schema).parquet(extract)
+    by_facility_year(statewide_drg_profile(written)).write.partitionBy(*FACILITY_YEAR).parquet(summary)
+
+    rows = written.select(*FACILITY_YEAR).distinct().withColumn("status", F.lit("ok"))
+    entries = (todo.join(rows, FACILITY_YEAR, "left").where("status IS NOT NULL OR prior_extracted_at IS NOT NULL")
+               .withColumn("status", F.coalesce("status", F.lit("empty"))))
+    folder = lambda root: F.when(F.col("status") == "ok", F.format_string(
+        f"{root}/discharge_year=%d/facility_id=%d", "discharge_year", "facility_id"))
+    append_part(entries.select(
+        "facility_id", "discharge_year", folder(extract).alias("extract_path"), folder(summary).alias("summary_path"),
+        F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("extracted_at"), "status",
+        F.lit(None).cast("string").alias("error_message"), F.lit(extract).alias("run")), f"{store_root}/manifest", "entries")
     return plan
 
 
@@ -162,15 +187,17 @@ def incremental_facility_extract_job(spark: SparkSession, root: str) -> DataFram
 def statewide_run(prepared: DataFrame, out_root: str, years: list[int] | None = None) -> DataFrame:
     """Write per facility-year extracts and DRG summaries as CSV, and the run manifest as JSON.
 
-    One job per output: the prepared rows and the profile are each written
-    once, partitioned by year and facility.  The manifest lists every
-    facility-year processed with the folders of its two outputs and is
-    written next to them.  Returns the manifest.
+    The prepared rows are computed once and stored; the extracts, the profile and
+    the manifest read them from there.  The manifest lists every facility-year
+    with the folders of its two outputs and is written next to them.
+    Returns the manifest.
     """
     rows = prepared if years is None else prepared.where(F.col("discharge_year").isin(list(years)))
+    rows.write.parquet(stored := new_run_folder(prepared.sparkSession, "prepared"))
+    rows = prepared.sparkSession.read.schema(rows.schema).parquet(stored)
     extracts, summaries = f"{out_root}/extracts", f"{out_root}/summaries"
-    rows.write.mode("overwrite").partitionBy(*FACILITY_YEAR).option("header", True).csv(extracts)
-    (statewide_drg_profile(rows).write.mode("overwrite").partitionBy(*FACILITY_YEAR)
+    by_facility_year(rows).write.mode("overwrite").partitionBy(*FACILITY_YEAR).option("header", True).csv(extracts)
+    (by_facility_year(statewide_drg_profile(rows)).write.mode("overwrite").partitionBy(*FACILITY_YEAR)
      .option("header", True).csv(summaries))
     manifest = rows.select("facility_id", "discharge_year").distinct().select(
         F.format_string("%d_%d", "facility_id", "discharge_year").alias("manifest_key"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import code_label, expired_flag, is_valid_stay, safe_ratio, top_coded_stay
 from carelens.operators.current import current_discharges, current_rows_where
-from carelens.operators.ranking import rank_rows
+from carelens.operators.ranking import rank_few
 from carelens.operators.stats import exact_percentiles, value_counts
 from carelens.plans.preparation import (
     CURRENT_DISCHARGES_SQL,
@@ -51,7 +51,7 @@ def facility_mortality(current: DataFrame, year: int = 2014, min_discharges: int
              F.count_if(expired_flag()).alias("expired_count"))
          .where(F.col("expired_count") > 0)
          .withColumn("expired_rate_per_discharge", safe_ratio("expired_count", "discharge_count")))
-    ranked = rank_rows(g, [F.col("expired_rate_per_discharge").desc(), F.col("facility_name").asc()], "rate_rank")
+    ranked = rank_few(g, [F.col("expired_rate_per_discharge").desc(), F.col("facility_name").asc()], "rate_rank")
     if min_discharges is not None:
         ranked = ranked.where(F.col("discharge_count") >= min_discharges)
     if top is not None:
@@ -119,7 +119,7 @@ def drg_mortality(current: DataFrame, facility_name: str, year: int = 2014, min_
         "number_hospital_deaths_per_discharge": safe_ratio("number_of_in_hospital_deaths", "discharges"),
         "number_hospital_deaths_per_patient_days": safe_ratio("number_of_in_hospital_deaths", "total_days"),
     })
-    return rank_rows(g, [F.col("number_hospital_deaths_per_discharge").desc(), F.col("apr_drg_with_code").asc()],
+    return rank_few(g, [F.col("number_hospital_deaths_per_discharge").desc(), F.col("apr_drg_with_code").asc()],
                      "rate_rank")
 
 
@@ -161,7 +161,7 @@ def facility_discharge_counts(current: DataFrame, year: int = 2014) -> DataFrame
     """Discharges per facility id (the null id is its own group), largest first."""
     g = current.where(F.col("discharge_year") == year).groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("discharges"))
-    return rank_rows(g, [F.col("discharges").desc(), F.col("facility_id").asc_nulls_last()], "volume_rank")
+    return rank_few(g, [F.col("discharges").desc(), F.col("facility_id").asc_nulls_last()], "volume_rank")
 
 
 def facility_discharge_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -551,19 +551,20 @@ def statewide_drg_profile(prepared: DataFrame, years: list[int] | None = None,
         F.avg(los).alias("length_of_stay_number_mean"),
         F.sum(los).cast("bigint").alias("length_of_stay_number_sum"),
         F.percentile(los, F.array(*[F.lit(p) for p in PERCENTILES])).alias("_p"),
+        F.min(F.struct("row_id", "facility_id_with_description")).alias("_label"),
     ]
     for dim, (col, values, prefix) in BREAKDOWNS.items():
         for v in list(values) + list((extra_categories or {}).get(dim, [])):
             aggs.append(F.count_if(F.col(col) == v).alias(prefix + v))
     g = rows.groupBy(*keys).agg(*aggs)
-    labels = (rows.groupBy("discharge_year", "facility_id")
-              .agg(F.min_by("facility_id_with_description", "row_id").alias("facility_id_with_description")))
-    out = g.join(labels, ["discharge_year", "facility_id"])
+    # the lowest row id of the facility-year is the lowest of its groups' lowest ones
+    facility_year = Window.partitionBy("discharge_year", "facility_id")
+    out = g.withColumn("facility_id_with_description", F.min("_label").over(facility_year)["facility_id_with_description"])
     pct = [F.col("_p")[i].alias(f"length_of_stay_number_percentile_{nm[1:]}th")
            for i, nm in enumerate(PERCENTILE_NAMES)]
     cat_cols = [c for c in g.columns if c not in keys + [a for a in (
         "number_of_discharges", "in_hospital_mortality_sum", "length_of_stay_number_mean",
-        "length_of_stay_number_sum", "_p")]]
+        "length_of_stay_number_sum", "_p", "_label")]]
     return out.select(
         "discharge_year", "facility_id", "facility_id_with_description", "apr_drg_code_with_description",
         "number_of_discharges", "in_hospital_mortality_sum",

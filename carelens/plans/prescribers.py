@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.current import PRESCRIPTION_COLUMNS, distinct_prescriptions
-from carelens.operators.ranking import rank_rows, rank_rows_long, top_k_per_group
+from carelens.operators.ranking import rank_few, rank_rows, top_k_per_group
 from carelens.operators.stats import box_stats
 from carelens.schemas import BOX_SPECIALTIES
 from carelens.sources.tables import read_table
@@ -250,7 +250,7 @@ FROM g JOIN v USING (generic_name) WHERE g.claims <> 0"""
 def generic_vocabulary(rx: DataFrame) -> DataFrame:
     """Distinct generic names in ascending byte order, indexed from 0."""
     names = rx.select("generic_name").distinct()
-    return rank_rows(names, [F.col("generic_name").asc()], "generic_index", start=0)
+    return rank_few(names, [F.col("generic_name").asc()], "generic_index", start=0)
 
 
 def prescriber_feature_vectors(rx: DataFrame) -> DataFrame:
@@ -284,8 +284,8 @@ def prescriber_units(rx: DataFrame) -> DataFrame:
 
 def prescriber_positions(rx: DataFrame) -> DataFrame:
     """Zero-based positions of prescriber units in specialty, then npi, order."""
-    ranked = rank_rows_long(prescriber_units(rx), [F.col("specialty_desc").asc(), F.col("npi").asc()],
-                            "position", start=0)
+    ranked = rank_rows(prescriber_units(rx), [F.col("specialty_desc").asc(), F.col("npi").asc()],
+                       "position", start=0)
     return ranked.select("position", "npi", "specialty_desc")
 
 
@@ -337,8 +337,8 @@ def lowest_npi(claims: DataFrame, state: str = DEFAULT_STATE) -> int | None:
 def prescriber_claims_by_drug(claims: DataFrame, npi: int) -> DataFrame:
     """All distinct rows of one prescriber, most claims first."""
     rows = distinct_prescriptions(claims.where(F.col("npi") == npi))
-    ranked = rank_rows(rows, [F.col("total_claim_count").desc(), F.col("drug_name").asc(),
-                              F.col("specialty_desc").asc()], "rank")
+    ranked = rank_few(rows, [F.col("total_claim_count").desc(), F.col("drug_name").asc(),
+                             F.col("specialty_desc").asc()], "rank")
     return ranked.select("rank", "specialty_desc", "drug_name", "generic_name", "total_claim_count")
 
 
@@ -402,7 +402,7 @@ def generic_prescriber_summary(rx: DataFrame) -> DataFrame:
     products = per.select("generic_name", "drug_name").distinct().groupBy("generic_name").agg(
         F.count(F.lit(1)).alias("products"))
     g = prescribers.join(products, "generic_name")
-    ranked = rank_rows(g, [F.col("total_claim_count").desc(), F.col("generic_name").asc()], "claims_rank")
+    ranked = rank_few(g, [F.col("total_claim_count").desc(), F.col("generic_name").asc()], "claims_rank")
     return ranked.select("generic_name", "prescribers", "products", "total_claim_count", "total_drug_cost",
                          "claims_rank")
 

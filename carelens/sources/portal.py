@@ -47,13 +47,26 @@ def latest_ok_pages(pages: DataFrame) -> DataFrame:
     return ok.join(latest, ["run_id", "page_offset", "fetched_at"], "left_semi")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the given pages, with its position in the page."""
-    parsed = pages.select("run_id", "dataset_tag", "page_offset",
-                          F.posexplode(F.from_json("body", RECORD_SCHEMA)).alias("_pos", "_r"))
-    return parsed.select("run_id", "dataset_tag", "page_offset", "_pos",
-                         F.col("_r").getField(RECORD_ID).alias("row_id"),
-                         *[F.col("_r").getField(f).alias(f) for f in RECORD_FIELDS])
+# From one bare number to the next, over whole strings, so that digits inside strings stay.
+BARE_NUMBER = r'''\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'''
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with the array of their records instead of the body.
+
+    Bare numbers are quoted before parsing, because the parser would rewrite them
+    (1.50 as 1.5) when it reads them as text.
+    """
+    body = F.regexp_replace("body", BARE_NUMBER, '$1"$2"')
+    return pages.select("run_id", "dataset_tag", "page_offset", "fetched_at", F.from_json(body, RECORD_SCHEMA).alias("records"))
+
+
+def page_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of the parsed pages, with its position in the page."""
+    rows = parsed.select("run_id", "dataset_tag", "page_offset", F.posexplode("records").alias("_pos", "_r"))
+    return rows.select("run_id", "dataset_tag", "page_offset", "_pos",
+                       F.col("_r").getField(RECORD_ID).alias("row_id"),
+                       *[F.col("_r").getField(f).alias(f) for f in RECORD_FIELDS])
 
 
 def first_occurrence(records: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def first_occurrence(records: DataFrame) -> DataFrame:
 
 def land_pages(pages: DataFrame) -> DataFrame:
     """Landed records: latest successful fetch per page, parsed, each record once per run."""
-    return first_occurrence(page_records(latest_ok_pages(pages)))
+    return first_occurrence(page_records(parsed_pages(latest_ok_pages(pages))))
 
 
 LAND_PORTAL_PAGES_SQL = r"""

@@ -16,15 +16,17 @@ from pyspark.sql.types import StructType
 from carelens.functions import expired_flag, safe_ratio
 from carelens.operators.current import latest_versions
 from carelens.operators.merge import (
-    BUCKET_COLUMN,
-    ROW_BUCKETS,
+    append_part,
     merge_current_discharges,
     merge_latest,
-    path_exists,
+    part_path,
     read_current,
-    row_bucket,
+    read_latest,
+    stored_parts,
 )
-from carelens.sources.portal import LAND_PORTAL_PAGES_SQL, LANDED_COLUMNS, land_pages
+from carelens.sources.portal import LAND_PORTAL_PAGES_SQL, first_occurrence, page_records, parsed_pages
+
+PAGE_KEY = ["run_id", "page_offset"]
 
 
 def _file_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None,
@@ -61,10 +63,6 @@ def stream_current_discharges(spark: SparkSession, source: str, schema: StructTy
 
 # --- running mortality -----------------------------------------------------------------------
 
-def _success(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def mortality_deltas(batch: DataFrame, current: DataFrame | None) -> DataFrame:
     """Changes to (year, facility) discharge and death counts caused by a batch.
 
@@ -93,42 +91,34 @@ def mortality_deltas(batch: DataFrame, current: DataFrame | None) -> DataFrame:
                  F.sum("d_deaths").cast("bigint").alias("d_deaths")))
 
 
-def running_mortality(spark: SparkSession, changelog: str) -> DataFrame:
-    """Discharges, deaths and rate per (year, facility) from the change log."""
-    g = spark.read.parquet(changelog).groupBy("discharge_year", "facility_id").agg(
-        F.sum("d_discharges").cast("bigint").alias("discharges"), F.sum("d_deaths").cast("bigint").alias("deaths"))
-    return g.where(F.col("discharges") > 0).select(
-        "discharge_year", "facility_id", "discharges", "deaths", safe_ratio("deaths", "discharges").alias("rate"))
-
-
 def stream_facility_mortality(spark: SparkSession, source: str, schema: StructType, state_root: str,
                               checkpoint: str, glob: str | None = None, max_files: int | None = None,
-                              available_now: bool = True, buckets: int = ROW_BUCKETS) -> None:
+                              available_now: bool = True) -> None:
     """Maintain running mortality per facility and year from the discharge stream.
 
-    State lives in two tables below ``state_root``: ``current`` (newest
-    version per record, bucketed by record id) and ``changelog`` (per
-    micro-batch, the count changes per facility-year).  A micro-batch first
-    writes its change log, computed against the stored current rows of the
-    buckets it touches, then upserts the current table.  A replayed batch
-    whose change log is already complete skips that step, and the upsert is
-    idempotent, so a restart never counts a record twice.  Late rows and
-    revisions are applied whenever they arrive; the running table is the sum
-    of the change log and is rewritten after every micro-batch.
+    State lives in two tables below ``state_root``: ``current`` (newest version
+    per record) and ``totals`` (counts per facility-year after each micro-batch).  A
+    micro-batch first adds its changes, computed against the stored versions of its
+    records, to the last totals, then upserts its records.  A replayed batch whose
+    totals are complete skips that step, and the upsert may run twice, so a restart
+    never counts a record twice.  Late rows and revisions are applied whenever they arrive.
     """
-    current_path, changelog, running = f"{state_root}/current", f"{state_root}/changelog", f"{state_root}/running"
+    current_path, totals_path = f"{state_root}/current", f"{state_root}/totals"
+    groups = ["discharge_year", "facility_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(BUCKET_COLUMN, row_bucket("row_id", buckets))
-        log_path = f"{changelog}/batch_id={batch_id}"
-        if not _success(spark, log_path):
-            current = None
-            if path_exists(spark, current_path):
-                touched = [r[0] for r in batch.select(BUCKET_COLUMN).distinct().collect()]
-                current = spark.read.parquet(current_path).where(F.col(BUCKET_COLUMN).isin(touched))
-            mortality_deltas(batch, current).write.mode("overwrite").parquet(log_path)
-        merge_latest(batch, current_path, ["row_id"], "updated_at", BUCKET_COLUMN)
-        running_mortality(spark, changelog).write.mode("overwrite").parquet(running)
+        session = batch.sparkSession
+        batch = batch.persist()
+        done = stored_parts(session, totals_path)
+        if f"batch-{batch_id}" not in [label for _, label in done]:
+            changes = mortality_deltas(batch, read_latest(session, current_path, ["row_id"], "updated_at", only=batch))
+            totals = changes.withColumnsRenamed({"d_discharges": "discharges", "d_deaths": "deaths"})
+            if done:
+                totals = totals.unionByName(session.read.parquet(part_path(totals_path, *done[-1])))
+            totals = totals.groupBy(*groups).agg(F.sum("discharges").alias("discharges"), F.sum("deaths").alias("deaths"))
+            append_part(totals, totals_path, f"batch-{batch_id}")
+        merge_current_discharges(batch, current_path)
+        batch.unpersist()
 
     _run(_file_stream(spark, source, schema, glob, max_files), handle, checkpoint, available_now)
 
@@ -140,31 +130,20 @@ def stream_land_portal_pages(spark: SparkSession, source: str, schema: StructTyp
                              available_now: bool = True) -> None:
     """Land page responses as they arrive; a later refetch replaces the records of the earlier one.
 
-    ``<state_root>/pages`` keeps the latest successful fetch per (run,
-    offset), partitioned by run; ``<state_root>/records`` holds the landed
-    records, partitioned by run.  A micro-batch upserts its successful
-    fetches into the page table and re-lands only the runs it touched, by
-    dynamic partition overwrite, so every step is idempotent and the result
-    does not depend on arrival order or batch size.
+    ``<state_root>/pages`` keeps the parsed records of the latest successful fetch
+    per run and offset.  A micro-batch upserts its successful fetches, so the
+    result does not depend on arrival order, batch size or restarts, and a page that
+    is refetched empty loses its records.
     """
-    pages_path, records_path = f"{state_root}/pages", f"{state_root}/records"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(F.col("http_status") == 200)
-        runs = [r[0] for r in ok.select("run_id").distinct().collect()]
-        if not runs:
-            return
-        merge_latest(ok, pages_path, ["run_id", "page_offset"], "fetched_at", "run_id",
-                     cluster_by=["run_id", "page_offset"])
-        pages = spark.read.parquet(pages_path).where(F.col("run_id").isin(runs))
-        (land_pages(pages).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(records_path))
+        merge_latest(parsed_pages(batch.where(F.col("http_status") == 200)), f"{state_root}/pages", PAGE_KEY, "fetched_at")
 
     _run(_file_stream(spark, source, schema, glob, max_files), handle, checkpoint, available_now)
 
 
 def read_landed_records(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(f"{state_root}/records").select(*LANDED_COLUMNS)
+    """The records of all landed pages, each once per run."""
+    return first_occurrence(page_records(read_latest(spark, f"{state_root}/pages", PAGE_KEY, "fetched_at")))
 
 
 def read_current_discharges(spark: SparkSession, table_path: str) -> DataFrame:
@@ -172,7 +151,10 @@ def read_current_discharges(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_running_mortality(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(f"{state_root}/running")
+    """Discharges, deaths and rate per facility and year after the last complete micro-batch."""
+    last = stored_parts(spark, f"{state_root}/totals")[-1]
+    return spark.read.parquet(part_path(f"{state_root}/totals", *last)).where(F.col("discharges") > 0).select(
+        "discharge_year", "facility_id", "discharges", "deaths", safe_ratio("deaths", "discharges").alias("rate"))
 
 
 # --- jobs over a table folder ---------------------------------------------------------------------

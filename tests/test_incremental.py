@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelens.operators.current import current_discharges
 from carelens.operators.merge import merge_current_discharges, read_current
 from carelens.plans.extracts import DISCHARGE_COLUMNS, discharges_current_merge, run_incremental_extract
+from carelens.sources.portal import land_pages
 from carelens.sources.tables import read_table
 from carelens.streaming import jobs as st
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -101,14 +102,61 @@ def test_second_incremental_run_writes_nothing(spark):
     first = run_incremental_extract(current, manifest, store, [2014]).toPandas()
     todo = set(map(tuple, first[first.action == "extract"][["facility_id", "discharge_year"]].to_numpy()))
     assert todo, "the manifest should leave some facility-years to extract"
-    written = {(int(f.split("=")[1]), int(y.split("=")[1]))
-               for y in os.listdir(f"{store}/extracts") if y.startswith("discharge_year=")
-               for f in os.listdir(f"{store}/extracts/{y}") if f.startswith("facility_id=")}
-    assert written == {(f, y) for f, y in todo}
-    before = {p: os.path.getmtime(os.path.join(store, "extracts", p)) for p in os.listdir(f"{store}/extracts")}
+    entries = spark.read.parquet(f"{store}/manifest/*").toPandas()
+    written = {(f, y) for f, y, p in entries[["facility_id", "discharge_year", "extract_path"]].itertuples(index=False)
+               if any(n.endswith(".parquet") for n in os.listdir(p))}
+    assert written == todo
+    before = sorted(os.listdir(f"{store}/extracts"))
     second = run_incremental_extract(current, manifest, store, [2014]).toPandas()
     assert set(second.action) == {"reuse"}
-    after = {p: os.path.getmtime(os.path.join(store, "extracts", p)) for p in os.listdir(f"{store}/extracts")}
-    assert before == after
+    assert before == sorted(os.listdir(f"{store}/extracts"))
     refresh = run_incremental_extract(current, manifest, store, [2014], refresh=True).toPandas()
     assert set(refresh.action) == {"extract"}
+
+
+def test_lost_and_empty_extracts(spark):
+    current = current_discharges(read_table(spark, data_dir("sf0.001"), "discharges"))
+    none = read_table(spark, data_dir("sf0.001"), "extract_manifest").limit(0)
+    store = _fresh("store")
+    ids = [r[0] for r in current.where("discharge_year = 2014 AND facility_id IS NOT NULL")
+           .select("facility_id").distinct().orderBy("facility_id").limit(2).collect()]
+    two = current.where(F.col("facility_id").isin(ids))
+    # made up: the second facility's stays can't be read, so it has no valid rows
+    bad = two.withColumn("length_of_stay", F.when(F.col("facility_id") == ids[1], "n/a").otherwise(F.col("length_of_stay")))
+    run_incremental_extract(bad, none, store, [2014])
+    entries = spark.read.parquet(f"{store}/manifest/*").collect()
+    assert [(r.facility_id, r.status) for r in entries] == [(ids[0], "ok")]
+    os.rename(entries[0].extract_path, entries[0].extract_path.replace("facility_id=", "_lost-"))
+    again = {r.facility_id: r.action for r in run_incremental_extract(two, none, store, [2014]).collect()}
+    assert again == {ids[0]: "extract", ids[1]: "extract"}
+
+
+def test_interrupted_merge_is_replayed(spark):
+    schema = "row_id string, updated_at timestamp, v string"
+    table = _fresh("upsert") + "/t"
+    day = dt.datetime(2015, 1, 1)
+    os.makedirs(f"{table}/00000001-delta/_temporary/0")  # what a first write leaves when it is killed
+    merge_current_discharges(spark.createDataFrame([("a", day, "x")], schema), table)
+    os.makedirs(f"{table}/00000003-delta")
+    for n in range(14):
+        merge_current_discharges(spark.createDataFrame([("b", day + dt.timedelta(n), str(n))], schema), table)
+    assert {r.row_id: r.v for r in read_current(spark, table).collect()} == {"a": "x", "b": "13"}
+    assert any(name.endswith("-base") for name in os.listdir(table))
+
+
+def test_refetched_empty_page_and_number_literals(spark):
+    # made-up pages: the second run's only page is fetched again and is empty then
+    schema = "run_id long, dataset_tag string, query string, page_offset long, page_limit int, fetched_at timestamp, http_status int, body string"
+    body = '[{":id": "r1", "total_charges": 1.50, "facility_id": 13, "facility_name": "a \\"1\\": 2.0, b"},{":id":"r2","total_charges":12345678.90}]'
+    day = dt.datetime(2015, 1, 1)
+    work = _fresh("pages")
+    pages = [(1, "t", "", 0, 50, day, 200, body), (2, "t", "", 0, 50, day, 200, '[{":id": "old"}]'), (2, "t", "", 0, 50, day + dt.timedelta(1), 200, "[]")]
+    for i, page in enumerate(pages):
+        _land(spark.createDataFrame([page], schema), f"{work}/landing", i)
+    df = spark.createDataFrame(pages, schema)
+    st.stream_land_portal_pages(spark, f"{work}/landing/*", df.schema, f"{work}/state", f"{work}/ck", max_files=1)
+    landed = st.read_landed_records(spark, f"{work}/state")
+    assert dict(landed.dtypes)["run_id"] == "bigint"
+    for rows in (landed, land_pages(df)):
+        assert {(r.row_id, r.total_charges, r.facility_id, r.facility_name) for r in rows.collect()} == {
+            ("r1", "1.50", "13", 'a "1": 2.0, b'), ("r2", "12345678.90", None, None)}

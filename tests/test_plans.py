@@ -37,7 +37,7 @@ def test_profile_is_one_aggregate_not_a_join_per_category(spark):
     prepared = prepared_rows(current_discharges(read_table(spark, data_dir("sf0.01"), "discharges")))
     text = plan(mortality.statewide_drg_profile(prepared, [2014]))
     joins = re.findall(r"^\(\d+\) (\w*Join)", text, re.M)
-    assert len(joins) == 1, joins
+    assert joins == [] and text.count("Scan parquet") == 2  # once in the tree, once in its details
     assert "PythonUDF" not in text
 
 

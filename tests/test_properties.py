@@ -38,12 +38,12 @@ def test_exact_percentiles_monotone(spark):
 def test_distributed_ranks_match_single_task_ranks(spark):
     from pyspark.sql import functions as F
 
-    from carelens.operators.ranking import rank_rows
+    from carelens.operators.ranking import rank_few, rank_rows
 
     df = spark.range(5000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
     order = [F.col("a").desc(), F.col("b").asc()]
-    one = {r.b: r.rank for r in rank_rows(df, order).collect()}
-    many = {r.b: r.rank for r in rank_rows(df, order, single_task_limit=10, num_partitions=7).collect()}
+    one = {r.b: r.rank for r in rank_few(df, order).collect()}
+    many = {r.b: r.rank for r in rank_rows(df, order, num_partitions=7).collect()}
     assert one == many and sorted(one.values()) == list(range(1, 5001))
 
 

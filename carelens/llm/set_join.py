@@ -204,7 +204,7 @@ def drop_similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", s
     marked = df.withColumn(own, F.xxhash64(key, text))
     has_words = F.coalesce(F.col(text), F.lit("")).rlike(WORD)
     kept = marked.filter(has_words).join(first, own, "left_semi").dropDuplicates([own])
-    return kept.union(marked.filter(~has_words)).select(*df.columns)
+    return kept.unionByName(marked.filter(~has_words)).select(*df.columns)
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:

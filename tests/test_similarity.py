@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators.current import distinct_prescriptions
 from carelens.operators.similarity import distances_to_anchor, share_vectors, tile_pairs
 from carelens.plans import similarity as sim
 from carelens.plans.prescribers import generic_shares, state_claims
@@ -85,14 +86,14 @@ def test_approx_neighbours_recall(spark):
                for a, b, d in zip(approx.npi, approx.neighbour_npi, approx.distance))
 
 
-def test_knn_classifier_beats_majority(spark):
-    rx = state_claims(read_table(spark, data_dir("sf0.1"), "prescriptions"), "DC")
+def test_knn_classifier_clearly_beats_majority(spark):
+    rx = distinct_prescriptions(read_table(spark, data_dir("sf0.1"), "prescriptions"))
     pred = sim.specialty_knn_classifier(rx, k=15).toPandas()
-    assert len(pred) > 0
     units = rx.select("npi", "specialty_desc").distinct().toPandas()
+    held_out = rx.where(sim.holdout_flag()).select("npi", "specialty_desc").distinct().count()
     majority = units.specialty_desc.value_counts(normalize=True).iloc[0]
-    accuracy = pred.correct.mean()
-    assert accuracy >= majority, (accuracy, majority)
+    assert len(pred) == held_out
+    assert pred.correct.mean() >= majority + 0.15, (pred.correct.mean(), majority)
 
 
 def test_pair_distances_match_direct_form():

@@ -24,8 +24,10 @@ from carelens.llm.graph import linked_groups, meeting_nodes
 from carelens.sources.tables import read_table
 
 EDITS = 2
-#: Shorter lines, such as headings and list marks, may repeat.
+#: A few edits can turn a shorter line into one that says something else, so only its exact copies go.
 MIN_CHARS = 40
+#: Still shorter lines, such as list marks and short headings, may repeat.
+MIN_EXACT_CHARS = 8
 
 
 @lru_cache(maxsize=8192)
@@ -92,8 +94,8 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return True
 
 
-def _lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """All long enough lines by document and number, and their keys where their task meets them first."""
+def _lines(texts: DataFrame, edits: int, min_chars: int, min_exact_chars: int) -> DataFrame:
+    """All long enough lines by document and number, and where their task meets them first, the keys of those that edits may link."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -101,9 +103,9 @@ def _lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
             rows = []
             for row, place, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 for number, line in enumerate((text.as_py() or "").split("\n")):
-                    if len(line) >= min_chars:
+                    if len(line) >= min(min_chars, min_exact_chars):
                         line_id = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
-                        new = line_id not in seen
+                        new = len(line) >= min_chars and line_id not in seen
                         rows.append((row, place, number, line_id, line_keys(line, edits) if new else None, letter_sketch(line) if new else None))
                         seen.add(line_id)
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64())
@@ -114,18 +116,19 @@ def _lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
 
 
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS,
-                        dropped: str | None = None) -> DataFrame:
+                        min_exact_chars: int = MIN_EXACT_CHARS, dropped: str | None = None) -> DataFrame:
     """``df`` without the lines that repeat an earlier one, exactly or with up to ``edits`` edits.
 
     Lines end at line feeds.  Lines of at least ``min_chars`` characters that are
     linked by such repeats form a group; the one that comes first, by ``key``
     (a bigint, null last) and line number, stays, and the others go with their line ends.
+    Of shorter lines, down to ``min_exact_chars`` characters, only exact copies go.
     Rows with equal key and text count as one document and keep the same lines.
     Null texts stay null.  ``dropped`` names an optional column for the number of lines removed.
     """
     row = F.xxhash64(key, text)
     texts = df.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("place"), F.col(text).alias("text"))
-    lines = stored(_lines(texts, edits, min_chars), "lines")
+    lines = stored(_lines(texts, edits, min_chars, min_exact_chars), "lines")
 
     @F.arrow_udf("boolean")
     def near(a: pa.Array, b: pa.Array) -> pa.Array:

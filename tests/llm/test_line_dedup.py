@@ -74,3 +74,9 @@ def test_job_counts_and_empty_table(spark, tmp_path):
     assert out[0].text == rows[0][1] and out[0].n_dropped_lines == 0 and out[50].text == rows[30][1]
     assert all(out[i].text == f"text {i} of its own" and out[i].n_dropped_lines == 1 for i in range(1, 30))
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_short_lines_go_only_as_exact_copies(spark):
+    texts = ["All rights reserved.\nNotes\n1.", "All rights reserved.\nNotes\n1.", "All rights reserves.\nNotes\n2."]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in out} == {0: texts[0], 1: "Notes\n1.", 2: texts[2]}

@@ -32,7 +32,7 @@ BAND_WIDTH = 6.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-SPACE = 0x20
+TWO_SPACES = 0x2020
 CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 100
 #: Blocks of this size keep their arrays in the processor's cache.
@@ -82,10 +82,21 @@ def _repeated_words(words: list[bytes]) -> int:
 
 # ---------------------------------------------------------------- the language model
 
+def in_context(words: list[bytes]) -> list[bytes]:
+    """Each word behind the ``ORDER - 1`` bytes before it: the end of the word before, filled up with spaces, and a space."""
+    ends = [b"", *(w[2 - ORDER:] for w in words[:-1])]
+    return [end.rjust(ORDER - 2) + b" " + w for end, w in zip(ends, words)]
+
+
 def byte_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ``ORDER`` bytes that end at each byte of each word and at the space after it, as integers; and the word of each."""
-    text = np.frombuffer(b"".join(b" " * (ORDER - 1) + w + b" " for w in words), np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    return context_windows([b" " * (ORDER - 1) + w for w in words])
+
+
+def context_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``byte_windows``, for words with the bytes before them as ``in_context`` gives them."""
+    text = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2 - ORDER
     keys = np.zeros(max(len(text) - ORDER + 1, 0), np.uint64)
     for k in range(ORDER):
         keys |= text[k:len(keys) + k] << np.uint64(8 * (ORDER - 1 - k))
@@ -96,10 +107,10 @@ def byte_windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weighted_grams(words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-grams of the words, sorted, and the sum of the weights of the words that hold each."""
+    """The different n-grams of the words in context, sorted, and the sum of the weights of the words that hold each."""
     grams, sums = [np.zeros(0, np.uint64)], [np.zeros(0)]
     for start in range(0, len(words), WORDS_AT_ONCE):
-        keys, word = byte_windows(words[start:start + WORDS_AT_ONCE])
+        keys, word = context_windows(words[start:start + WORDS_AT_ONCE])
         own, which = np.unique(keys, return_inverse=True)
         grams.append(own)
         sums.append(np.bincount(which, weights[start:start + WORDS_AT_ONCE][word]))
@@ -121,15 +132,15 @@ def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, .
     """For each order from 1: sorted n-grams, their log-probabilities, sorted contexts and their log back-off weights.
 
     Discounts for n-grams seen once, twice and more come from the counts of
-    counts.  Shorter n-grams count the different bytes before them, except at a
-    word's start, where nothing else can stand before and they keep their counts.
+    counts.  Shorter n-grams count the different bytes before them, except behind
+    filled-up spaces, where nothing else can stand before and they keep their counts.
     """
     levels = [(keys, counts.astype(np.float64), counts.astype(np.float64))]
     for order in range(ORDER - 1, 0, -1):
         longer, _, raw = levels[-1]
         shorter, which = np.unique(_suffix(longer, order), return_inverse=True)
         raw = np.bincount(which, raw)
-        at_start = (shorter >> np.uint64(8 * (order - 1))) == SPACE if order > 1 else np.zeros(len(shorter), bool)
+        at_start = (shorter >> np.uint64(8 * (order - 2))) == TWO_SPACES if order > 1 else np.zeros(len(shorter), bool)
         levels.append((shorter, np.where(at_start, raw, np.bincount(which)), raw))
     model: list[tuple[np.ndarray, ...]] = []
     for order, (grams, seen, _) in enumerate(reversed(levels), 1):
@@ -174,7 +185,7 @@ def ngram_counts(df: DataFrame, text: str, lang: str) -> DataFrame:
         for batch in batches:
             words: dict[str | None, Counter] = {}
             for t, language in zip(batch.column(0), batch.column(1).to_pylist()):
-                words.setdefault(language, Counter()).update(split_words(t.as_py())[1])
+                words.setdefault(language, Counter()).update(in_context(split_words(t.as_py())[1]))
             for language, seen in words.items():
                 grams, n = weighted_grams(list(seen), np.fromiter(seen.values(), np.float64, len(seen)))
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
@@ -198,7 +209,7 @@ def train_models(df: DataFrame, text: str = "text", lang: str = "lang") -> dict[
 
 
 class _WordScores(dict):
-    """Word -> sum of its bytes' log-probabilities, for one language; forgets all when it is full."""
+    """Word in context -> sum of its bytes' log-probabilities, for one language; forgets all when it is full."""
 
     def __init__(self, model: list):
         super().__init__()
@@ -209,7 +220,7 @@ class _WordScores(dict):
             self.clear()
         new = [w for w in words if w not in self]
         if new:
-            keys, word = byte_windows(new)
+            keys, word = context_windows(new)
             self.update(zip(new, np.bincount(word, log_probabilities(self.model, keys)).tolist()))
 
 
@@ -227,12 +238,12 @@ def score_texts(df: DataFrame, models: dict[str | None, list], text: str, lang:
             for start in range(0, len(texts), TEXTS_AT_ONCE):
                 some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
                 their = languages.slice(start, TEXTS_AT_ONCE).to_pylist()
-                split = [split_words(t) for t in some]
+                split = [(raw, words, in_context(words)) for raw, words in map(split_words, some)]
                 for language, known in scores.items():
-                    known.learn({w for (_, words), x in zip(split, their) if x == language for w in words})
-                for (raw, words), language in zip(split, their):
+                    known.learn({w for (_, _, words), x in zip(split, their) if x == language for w in words})
+                for (raw, words, placed), language in zip(split, their):
                     known, length = scores.get(language), sum(map(len, words)) + len(words)
-                    value = -sum(map(known.__getitem__, words)) / length if words and known is not None else None
+                    value = -sum(map(known.__getitem__, placed)) / length if words and known is not None else None
                     rows.append((*text_counts(raw, words), value))
             columns = list(zip(*rows)) if rows else [()] * 6
             names = [c.split()[0] for c in STATS.split(", ")] + ["log_perplexity"]

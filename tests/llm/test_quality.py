@@ -69,3 +69,8 @@ def test_verdicts(spark, tmp_path):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, quality string")
     assert quality.judge_quality(docs).collect() == []
+
+
+def test_word_order_changes_the_windows():
+    windows = lambda text: sorted(quality.context_windows(quality.in_context(text.split()))[0].tolist())
+    assert windows(b"ab cd ef") != windows(b"cd ab ef")

@@ -1,11 +1,10 @@
 """Quality rules for documents: counts per text, then bands of n-gram perplexity per language.
 
-The language model is a modified Kneser-Ney model over the UTF-8 bytes of words,
-one for each language of the table.  Its n-grams are counted by Spark over all
-words of all documents.  An n-gram stays in the model if it makes up at least
-``MIN_SHARE`` of all n-grams, so a model has at most ``1 / MIN_SHARE`` of them at
-any size of the corpus, and can be broadcast.  It is held in sorted arrays of
-integer keys and looked up by binary search.
+The language model is a modified Kneser-Ney model over the UTF-8 bytes of the running
+text, one for each language of the table.  The bytes before a word's first ones are
+the end of the word before it, so the order of the words counts.  Spark counts the
+n-grams of all documents, and all of them are in the model, at any size of the corpus.
+It is held in sorted arrays of integer keys and looked up by binary search.
 
 A document is rejected if its perplexity is far outside the middle half of its
 language's documents, on either side: text that is no language is too high,
@@ -27,7 +26,6 @@ from carelens.llm.common import stored, unused_name
 from carelens.sources.tables import read_table
 
 ORDER = 6
-MIN_SHARE = 1e-6
 BAND_WIDTH = 6.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -198,13 +196,12 @@ def ngram_counts(df: DataFrame, text: str, lang: str) -> DataFrame:
 def train_models(df: DataFrame, text: str = "text", lang: str = "lang") -> dict[str | None, list]:
     """One model per language (null is one too) from the n-grams of the whole table."""
     counts = stored(ngram_counts(df, text, lang), "ngrams")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = counts.filter(F.col("n") >= MIN_SHARE * total).toPandas()
     models = {}
-    for language, part in kept.groupby("lang", dropna=False):
-        part = part.sort_values("gram")
-        models[language if isinstance(language, str) else None] = kneser_ney(
-            part["gram"].to_numpy(np.uint64), part["n"].to_numpy(np.float64))
+    for language in [row.lang for row in counts.select("lang").distinct().collect()]:
+        own = counts.filter(F.col("lang").eqNullSafe(F.lit(language))).select("gram", "n").toArrow()
+        grams, n = (own.column(c).to_numpy() for c in ("gram", "n"))
+        order = np.argsort(grams)
+        models[language] = kneser_ney(grams[order].astype(np.uint64), n[order])
     return models
 
 

@@ -74,3 +74,9 @@ def test_empty_table(spark):
 def test_word_order_changes_the_windows():
     windows = lambda text: sorted(quality.context_windows(quality.in_context(text.split()))[0].tolist())
     assert windows(b"ab cd ef") != windows(b"cd ab ef")
+
+
+def test_rare_ngrams_stay_in_the_model(spark):
+    rows = [("only once", "bb"), ("many words " * 200_000, "aa")]
+    models = quality.train_models(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(models["bb"][-1][0]) == len("only once ")

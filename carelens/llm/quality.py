@@ -6,9 +6,11 @@ the end of the word before it, so the order of the words counts.  Spark counts t
 n-grams of all documents, and all of them are in the model, at any size of the corpus.
 It is held in sorted arrays of integer keys and looked up by binary search.
 
-A document is rejected if its perplexity is far outside the middle half of its
-language's documents, on either side: text that is no language is too high,
-endless repetition of a few common words too low.
+A text is judged by how surprising it is per letter or digit: signs between or behind the
+words add to the surprise, however regular they are, but not to the letters.  A document
+is rejected if it lies far outside its language's documents: text that is no language
+is too high, endless repetition of a few common words too low.  Prose with common
+lines lies low as well, so the band is wider on this side.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from carelens.llm.common import stored, unused_name
 from carelens.sources.tables import read_table
 
 ORDER = 6
-BAND_WIDTH = 6.0
+#: How far documents may lie below and above the median, in distances from there to the quartile on that side.
+BAND_BELOW, BAND_ABOVE = 15.0, 6.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
+NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalnum())
 TWO_SPACES = 0x2020
 CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 100
@@ -224,10 +228,10 @@ class _WordScores(dict):
 # ---------------------------------------------------------------- verdicts
 
 def score_texts(df: DataFrame, models: dict[str | None, list], text: str, lang: str, output: str) -> DataFrame:
-    """Add the struct ``output``: the counts per text, and ``log_perplexity`` (null without words or model)."""
+    """Add the struct ``output``: the counts per text, ``log_perplexity`` per byte and ``surprise`` per letter (null without words or model)."""
     shared = df.sparkSession.sparkContext.broadcast(models)
 
-    @F.arrow_udf(f"struct<{STATS.replace(' long', ':bigint')},log_perplexity:double>")
+    @F.arrow_udf(f"struct<{STATS.replace(' long', ':bigint')},log_perplexity:double,surprise:double>")
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         scores = {language: _WordScores(model) for language, model in shared.value.items()}
         for texts, languages in batches:
@@ -240,11 +244,12 @@ def score_texts(df: DataFrame, models: dict[str | None, list], text: str, lang:
                     known.learn({w for (_, _, words), x in zip(split, their) if x == language for w in words})
                 for (raw, words, placed), language in zip(split, their):
                     known, length = scores.get(language), sum(map(len, words)) + len(words)
-                    value = -sum(map(known.__getitem__, placed)) / length if words and known is not None else None
-                    rows.append((*text_counts(raw, words), value))
-            columns = list(zip(*rows)) if rows else [()] * 6
-            names = [c.split()[0] for c in STATS.split(", ")] + ["log_perplexity"]
-            kinds = [*repeat(pa.int64(), 5), pa.float64()]
+                    total = -sum(map(known.__getitem__, placed)) if words and known is not None else None
+                    letters = max(len(raw.translate(None, NO_LETTERS)), 1)
+                    rows.append((*text_counts(raw, words), *((None, None) if total is None else (total / length, total / letters))))
+            columns = list(zip(*rows)) if rows else [()] * 7
+            names = [c.split()[0] for c in STATS.split(", ")] + ["log_perplexity", "surprise"]
+            kinds = [*repeat(pa.int64(), 5), pa.float64(), pa.float64()]
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return df.withColumn(output, score(F.col(text), F.col(lang).cast("string")))
@@ -254,9 +259,9 @@ def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", output:
     """Add the struct ``output`` with the counts per text, ``perplexity``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
-    3-word windows.  Texts that pass are kept if their log-perplexity lies within
-    ``BAND_WIDTH`` times the middle half's width around the middle half of their
-    language's passing documents.  A null text has no words and fails; a null
+    3-word windows.  Texts that pass are kept if their surprise per letter lies within
+    the band around the median of their language's passing documents.  It is wider for
+    texts shorter than their median, as averages over few words vary more.  A null text has no words and fails; a null
     language is a language of its own.  The result is stored, so later uses
     don't judge again.
     """
@@ -265,10 +270,12 @@ def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", output:
     failed = (stat("n_words") < MIN_WORDS) | (100 * stat("n_repeat_words") > MAX_REPEATED_PERCENT * stat("n_words"))
     language, band = unused_name(df, "band_lang"), unused_name(df, "band")
     bands = (scored.filter(~failed).groupBy(F.col(lang).cast("string").alias(language))
-             .agg(F.percentile_approx(stat("log_perplexity"), F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias(band)))
-    low, high = F.col(band)[0], F.col(band)[1]
-    margin = BAND_WIDTH * F.greatest(high - low, F.lit(0.01))
-    inside = F.coalesce(stat("log_perplexity").between(low - margin, high + margin), F.lit(True))
+             .agg(F.struct(F.percentile_approx(stat("surprise"), F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias("quartiles"),
+                           F.percentile_approx(stat("n_words"), F.lit(0.5), 10_000).alias("n_words")).alias(band)))
+    low, middle, high = (F.col(band)["quartiles"][i] for i in range(3))
+    wider = F.greatest(F.lit(1.0), F.sqrt(F.col(band)["n_words"] / F.greatest(stat("n_words"), F.lit(1))))
+    below, above = (width * wider * F.greatest(side, F.lit(0.005)) for width, side in ((BAND_BELOW, middle - low), (BAND_ABOVE, high - middle)))
+    inside = F.coalesce(stat("surprise").between(middle - below, middle + above), F.lit(True))
     joined = scored.join(bands, F.col(lang).cast("string").eqNullSafe(F.col(language)), "left")
     verdict = F.struct(*(stat(c.split()[0]).alias(c.split()[0]) for c in STATS.split(", ")),
                        F.exp(stat("log_perplexity")).alias("perplexity"), failed.alias("base_failed"),

@@ -76,6 +76,32 @@ def test_word_order_changes_the_windows():
     assert windows(b"ab cd ef") != windows(b"cd ab ef")
 
 
+def _ordered_prose(rng, n):
+    """Made-up text in which each word's end decides how the next one starts."""
+    out, start = [], 0
+    for _ in range(n):
+        end = rng.randrange(6)
+        out.append("bdfgkl"[start] + "".join(rng.choice(("ra", "to", "mi", "sa")) for _ in range(rng.randrange(1, 4))) + "mnprst"[end])
+        start = end
+    return out
+
+
+def test_rejects_shuffled_words_lists_and_signs(spark):
+    rng = random.Random(4)
+    docs = [_ordered_prose(rng, rng.randrange(150, 400)) for _ in range(300)]
+    rows = [(i, " ".join(words), "aa") for i, words in enumerate(docs)]
+    shuffled = [rng.sample(words, len(words)) for words in docs[:10]]
+    rows += [(1000 + i, " ".join(words), "aa") for i, words in enumerate(shuffled)]
+    # lists and signs made up for the test, often enough to be learnt by the model
+    rows += [(2000 + i, " | ".join(_ordered_prose(rng, 200)), "aa") for i in range(10)]
+    rows += [(3000 + i, " ".join(w + rng.choice(("###", "$$$")) for w in _ordered_prose(rng, 200)), "aa") for i in range(10)]
+    # a language with a small share of the corpus has its own complete model
+    rows += [(4000 + i, " ".join(_ordered_prose(rng, 80)).upper(), "bb") for i in range(5)]
+    out = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).select("doc_id", "quality.*").collect()
+    assert not any(r.base_failed for r in out)
+    assert {r.doc_id for r in out if r.kept} == {*range(300), *range(4000, 4005)}
+
+
 def test_rare_ngrams_stay_in_the_model(spark):
     rows = [("only once", "bb"), ("many words " * 200_000, "aa")]
     models = quality.train_models(spark.createDataFrame(rows, "text string, lang string"))

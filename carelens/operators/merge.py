@@ -23,16 +23,17 @@ from carelens.operators.current import latest_versions
 COMPACT_AFTER = 12
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies below ``path``, in order; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def stored_parts(spark: SparkSession, path: str, complete: bool = True) -> list[tuple[int, str]]:
     """Number and label of the folders ``<number>-<label>`` below ``path``, in order; by default only complete ones."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    names = [m for s in fs.listStatus(folder) if (m := re.fullmatch(r"(\d+)-(.+)", s.getPath().getName()))]
-    return sorted((int(m[1]), m[2]) for m in names
-                  if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{m[0]}/_SUCCESS")))
+    names = [m for name in subfolders(spark, path) if (m := re.fullmatch(r"(\d+)-(.+)", name))]
+    return sorted((int(m[1]), m[2]) for m in names if not complete or "_SUCCESS" in subfolders(spark, f"{path}/{m[0]}"))
 
 
 def part_path(path: str, number: int, label: str) -> str:

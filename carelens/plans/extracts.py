@@ -10,15 +10,19 @@ processed facility-year with the folders of its extract and its summary.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from carelens.operators.compare import count_differences
 from carelens.operators.current import current_discharges, latest_versions
-from carelens.operators.merge import append_part, merge_current_discharges, part_path, read_current, stored_parts
+from carelens.operators.merge import append_part, merge_current_discharges, part_path, read_current, stored_parts, subfolders
 from carelens.plans.mortality import statewide_drg_profile
-from carelens.plans.preparation import CURRENT_DISCHARGES_SQL, prepared_rows
+from carelens.plans.preparation import CURRENT_DISCHARGES_SQL, PREPARED_DISCHARGES_SQL, prepared_rows
 from carelens.session import new_run_folder
+from carelens.sources.files import read_csv_table, read_csv_tables, stack_frames, write_csv_table
 from carelens.sources.tables import read_table
 
 DISCHARGE_COLUMNS = [
@@ -184,6 +188,21 @@ def incremental_facility_extract_job(spark: SparkSession, root: str) -> DataFram
 
 # --- statewide run and manifest -------------------------------------------------------------
 
+def stored_rows(prepared: DataFrame, years: list[int] | None) -> DataFrame:
+    """The prepared rows of some years, computed once and read back from the work folder."""
+    rows = prepared if years is None else prepared.where(F.col("discharge_year").isin(list(years)))
+    rows.write.parquet(path := new_run_folder(prepared.sparkSession, "prepared"))
+    return prepared.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_statewide(rows: DataFrame, out_root: str) -> DataFrame:
+    """Write stored prepared rows and their DRG summaries as CSV per facility-year; returns the summaries."""
+    summaries = statewide_drg_profile(rows)
+    write_csv_table(by_facility_year(rows), f"{out_root}/extracts", FACILITY_YEAR)
+    write_csv_table(by_facility_year(summaries), f"{out_root}/summaries", FACILITY_YEAR)
+    return summaries
+
+
 def statewide_run(prepared: DataFrame, out_root: str, years: list[int] | None = None) -> DataFrame:
     """Write per facility-year extracts and DRG summaries as CSV, and the run manifest as JSON.
 
@@ -192,19 +211,14 @@ def statewide_run(prepared: DataFrame, out_root: str, years: list[int] | None =
     with the folders of its two outputs and is written next to them.
     Returns the manifest.
     """
-    rows = prepared if years is None else prepared.where(F.col("discharge_year").isin(list(years)))
-    rows.write.parquet(stored := new_run_folder(prepared.sparkSession, "prepared"))
-    rows = prepared.sparkSession.read.schema(rows.schema).parquet(stored)
-    extracts, summaries = f"{out_root}/extracts", f"{out_root}/summaries"
-    by_facility_year(rows).write.mode("overwrite").partitionBy(*FACILITY_YEAR).option("header", True).csv(extracts)
-    (by_facility_year(statewide_drg_profile(rows)).write.mode("overwrite").partitionBy(*FACILITY_YEAR)
-     .option("header", True).csv(summaries))
+    rows = stored_rows(prepared, years)
+    write_statewide(rows, out_root)
     manifest = rows.select("facility_id", "discharge_year").distinct().select(
         F.format_string("%d_%d", "facility_id", "discharge_year").alias("manifest_key"),
         "facility_id", "discharge_year",
-        F.format_string(f"{extracts}/discharge_year=%d/facility_id=%d", "discharge_year", "facility_id")
+        F.format_string(f"{out_root}/extracts/discharge_year=%d/facility_id=%d", "discharge_year", "facility_id")
         .alias("facility_csv"),
-        F.format_string(f"{summaries}/discharge_year=%d/facility_id=%d", "discharge_year", "facility_id")
+        F.format_string(f"{out_root}/summaries/discharge_year=%d/facility_id=%d", "discharge_year", "facility_id")
         .alias("apr_drg_facility_csv"))
     manifest.write.mode("overwrite").json(f"{out_root}/manifest")
     spark = prepared.sparkSession
@@ -220,3 +234,62 @@ def run_manifest_job(spark: SparkSession, root: str) -> DataFrame:
     """
     prepared = prepared_rows(current_discharges(read_table(spark, root, "discharges")))
     return statewide_run(prepared, new_run_folder(spark, "statewide"), [2014])
+
+
+# --- reloading a run ------------------------------------------------------------------------
+
+# Nothing may differ, so the counts are those of the prepared rows.
+EXTRACT_CSV_ROUND_TRIP_SQL = "WITH " + PREPARED_DISCHARGES_SQL + """
+SELECT discharge_year, facility_id, count(*) AS extract_rows, CAST(sum(length_of_stay_number) AS BIGINT) AS extract_days,
+       count_if(in_hospital_mortality)::BIGINT AS extract_deaths, CAST(0 AS BIGINT) AS extract_differences,
+       count(DISTINCT apr_drg_code_with_description) AS summary_rows, count(*) AS summary_discharges,
+       count_if(in_hospital_mortality)::BIGINT AS summary_deaths, CAST(0 AS BIGINT) AS summary_differences
+FROM prep WHERE discharge_year = 2014 GROUP BY discharge_year, facility_id"""
+
+
+def reload_schema(df: DataFrame, partitions: list[str]) -> StructType:
+    """The columns of ``df`` as a partitioned CSV folder has them: the partition columns last."""
+    return StructType([f for f in df.schema if f.name not in partitions] + [df.schema[p] for p in partitions])
+
+
+def combine_summaries(spark: SparkSession, out_root: str, schema: StructType) -> DataFrame:
+    """Reload a run's summaries year by year, stack them and write them as one CSV table below ``combined``.
+
+    Years may differ in their columns, as a category column can be missing in one.
+    """
+    years = [int(name.split("=")[1]) for name in subfolders(spark, f"{out_root}/summaries") if name.startswith("discharge_year=")]
+    frames = [read_csv_tables(spark, [f"{out_root}/summaries/discharge_year={y}"], schema).withColumn("discharge_year", F.lit(y)) for y in years]
+    write_csv_table(stack_frames(frames), f"{out_root}/combined")
+    return read_csv_tables(spark, [f"{out_root}/combined"], schema)
+
+
+def extract_csv_round_trip(prepared: DataFrame, out_root: str, years: list[int] | None = None) -> DataFrame:
+    """Write a statewide run's CSV files, reload them, and count what differs from the tables they came from.
+
+    One row per facility-year with the rows, days and deaths of the reloaded extract, the
+    same of the reloaded and combined summaries, and for both the number of lines that are
+    missing, extra or changed.
+    """
+    spark = prepared.sparkSession
+    rows = stored_rows(prepared, years)
+    summaries = write_statewide(rows, out_root)
+    extract = read_csv_table(spark, f"{out_root}/extracts", reload_schema(rows, FACILITY_YEAR))
+    combined = combine_summaries(spark, out_root, summaries.schema) if not rows.isEmpty() else summaries
+    deaths = F.col("in_hospital_mortality_sum")
+    parts = [
+        extract.groupBy(*FACILITY_YEAR).agg(
+            F.count("*").alias("extract_rows"), F.sum("length_of_stay_number").alias("extract_days"),
+            F.count_if("in_hospital_mortality").alias("extract_deaths")),
+        count_differences(rows, extract, FACILITY_YEAR).withColumnRenamed("differences", "extract_differences"),
+        combined.groupBy(*FACILITY_YEAR).agg(
+            F.count("*").alias("summary_rows"), F.sum("number_of_discharges").alias("summary_discharges"), F.sum(deaths).alias("summary_deaths")),
+        count_differences(summaries, combined, FACILITY_YEAR).withColumnRenamed("differences", "summary_differences"),
+    ]
+    joined = reduce(lambda a, b: a.join(b, FACILITY_YEAR, "full"), parts)
+    return joined.select(*FACILITY_YEAR, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in joined.columns if c not in FACILITY_YEAR))
+
+
+def extract_csv_round_trip_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the 2014 run as CSV, reload it and compare."""
+    prepared = prepared_rows(current_discharges(read_table(spark, root, "discharges")))
+    return extract_csv_round_trip(prepared, new_run_folder(spark, "statewide"), [2014])

@@ -17,6 +17,7 @@ TABLES = (
     "portal_pages",
     "dataset_catalog",
     "extract_manifest",
+    "patient_stays",
 )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLE_NAMES = [
     "discharges", "facilities", "prescriptions", "provider_registry", "portal_pages",
-    "dataset_catalog", "extract_manifest",
+    "dataset_catalog", "extract_manifest", "patient_stays",
 ]
 
 

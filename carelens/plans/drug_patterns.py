@@ -9,7 +9,7 @@ from carelens.functions import safe_ratio
 from carelens.operators.current import PRESCRIPTION_COLUMNS
 from carelens.operators.ranking import rank_rows
 from carelens.plans.prescribers import DISTINCT_RX_SQL, all_claims_from_tables, generic_shares
-from carelens.session import new_run_folder
+from carelens.session import stored_table
 from carelens.sources.tables import read_table
 
 ATYPICAL_PRESCRIBERS_SQL = "WITH " + DISTINCT_RX_SQL + """,
@@ -34,11 +34,8 @@ def atypical_prescribers(rx: DataFrame) -> DataFrame:
     what the specialty's mean has besides them is the rest of the mean's square sum.  So each
     prescriber meets only its own generics, never all of the specialty's or another prescriber.
     """
-    spark = rx.sparkSession
     pairs = rx.select("npi", "specialty_desc").distinct()
-    vectors = pairs.join(generic_shares(rx).select("npi", "generic_name", "share"), "npi")
-    vectors.write.parquet(path := new_run_folder(spark, "generic-vectors"))
-    vectors = spark.read.schema(vectors.schema).parquet(path)
+    vectors = stored_table(pairs.join(generic_shares(rx).select("npi", "generic_name", "share"), "npi"), "generic-vectors")
     members = vectors.groupBy("specialty_desc", "npi").agg(F.count("*").alias("n")).groupBy("specialty_desc").agg(F.count("*").alias("specialty_prescribers"))
     means = (vectors.groupBy("specialty_desc", "generic_name").agg(F.sum("share").alias("total")).join(members, "specialty_desc")
              .withColumn("mean", F.col("total") / F.col("specialty_prescribers")))
@@ -79,9 +76,7 @@ def co_prescribed_generics(claims: DataFrame) -> DataFrame:
     A prescriber's pairs are made from its own list of generics, which the number of
     ingredients on the market bounds, and are counted before the shuffle.
     """
-    lists = claims.groupBy("npi").agg(F.array_sort(F.collect_set("generic_name")).alias("generics"))
-    lists.write.parquet(path := new_run_folder(claims.sparkSession, "generic-lists"))
-    lists = claims.sparkSession.read.schema(lists.schema).parquet(path)
+    lists = stored_table(claims.groupBy("npi").agg(F.array_sort(F.collect_set("generic_name")).alias("generics")), "generic-lists")
     each = lists.select(F.explode("generics").alias("generic")).groupBy("generic").agg(F.count("*").alias("prescribers"))
     pairs = (lists.select("generics", F.posexplode("generics").alias("at", "generic_a"))
              .select("generic_a", F.explode(F.slice("generics", F.col("at") + 2, F.size("generics"))).alias("generic_b"))

@@ -21,7 +21,7 @@ from carelens.operators.current import current_discharges, latest_versions
 from carelens.operators.merge import append_part, merge_current_discharges, part_path, read_current, stored_parts, subfolders
 from carelens.plans.mortality import statewide_drg_profile
 from carelens.plans.preparation import CURRENT_DISCHARGES_SQL, PREPARED_DISCHARGES_SQL, prepared_rows
-from carelens.session import new_run_folder
+from carelens.session import new_run_folder, stored_table
 from carelens.sources.files import read_csv_table, read_csv_tables, stack_frames, write_csv_table
 from carelens.sources.tables import read_table
 
@@ -191,8 +191,7 @@ def incremental_facility_extract_job(spark: SparkSession, root: str) -> DataFram
 def stored_rows(prepared: DataFrame, years: list[int] | None) -> DataFrame:
     """The prepared rows of some years, computed once and read back from the work folder."""
     rows = prepared if years is None else prepared.where(F.col("discharge_year").isin(list(years)))
-    rows.write.parquet(path := new_run_folder(prepared.sparkSession, "prepared"))
-    return prepared.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored_table(rows, "prepared")
 
 
 def write_statewide(rows: DataFrame, out_root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,3 +71,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the work root and read back, so that later steps start from the files."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

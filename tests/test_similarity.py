@@ -68,22 +68,25 @@ def test_shares_sum_to_one(spark):
     assert sums and all(math.isclose(r.s, 1.0, rel_tol=1e-12) for r in sums)
 
 
-def test_approx_neighbours_recall(spark):
-    rx = state_claims(read_table(spark, data_dir("sf0.1"), "prescriptions"), "DC")
-    k = 10
-    approx = sim.approx_nearest_prescribers(rx, k=k, projections=4, window=16).toPandas()
-    pairs = sim.pairwise_prescriber_distance(rx).toPandas()
-    both = (__import__("pandas").concat([pairs, pairs.rename(columns={"npi_a": "npi_b", "npi_b": "npi_a"})])
-            .assign(r=lambda d: d["distance"].round(9)))
-    exact = both.sort_values(["npi_a", "r", "npi_b"]).groupby("npi_a").head(k)
-    truth = set(zip(exact.npi_a, exact.npi_b))
-    found = set(zip(approx.npi, approx.neighbour_npi))
-    recall = len(truth & found) / len(truth)
-    assert recall >= 0.5, recall
-    # every reported distance is the exact one
-    lookup = {(a, b): d for a, b, d in zip(both.npi_a, both.npi_b, both.distance)}
-    assert all(math.isclose(lookup[(a, b)], d, rel_tol=1e-9, abs_tol=1e-12)
-               for a, b, d in zip(approx.npi, approx.neighbour_npi, approx.distance))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_neighbours_recall(spark, scale):
+    """Against an exhaustive search among all prescribers of all states."""
+    import numpy as np
+
+    rx = distinct_prescriptions(read_table(spark, data_dir(scale), "prescriptions"))
+    approx = sim.approx_nearest_prescribers(rx, k=10).toPandas()
+    shares = generic_shares(rx).select("npi", "generic_name", "share").toPandas().pivot(index="npi", columns="generic_name", values="share").fillna(0)
+    x, npi = shares.to_numpy(), shares.index.to_numpy()
+    squares = np.square(x).sum(axis=1)
+    distance = np.sqrt(np.maximum(squares[:, None] + squares - 2 * x @ x.T, 0))
+    np.fill_diagonal(distance, np.inf)
+    exact = np.argsort(distance.round(9), axis=1, kind="stable")[:, :10]
+    truth = {(npi[i], npi[j]) for i, row in enumerate(exact) for j in row}
+    assert approx.groupby("npi").size().eq(10).all() and approx.npi.nunique() == len(npi)
+    recall = len(truth & set(zip(approx.npi, approx.neighbour_npi))) / len(truth)
+    assert recall >= 0.9, recall
+    at = distance[np.searchsorted(npi, approx.npi), np.searchsorted(npi, approx.neighbour_npi)]
+    assert np.allclose(at, approx.distance, rtol=0, atol=1e-7)
 
 
 def test_knn_classifier_clearly_beats_majority(spark):

@@ -1,16 +1,17 @@
 """Quality rules for documents: counts per text, then bands of n-gram perplexity per language.
 
 The language model is a modified Kneser-Ney model over the UTF-8 bytes of the running
-text, one for each language of the table.  The bytes before a word's first ones are
-the end of the word before it, so the order of the words counts.  Spark counts the
-n-grams of all documents, and all of them are in the model, at any size of the corpus.
-It is held in sorted arrays of integer keys and looked up by binary search.
-
-A text is judged by how surprising it is per letter or digit: signs between or behind the
-words add to the surprise, however regular they are, but not to the letters.  A document
-is rejected if it lies far outside its language's documents: text that is no language
-is too high, endless repetition of a few common words too low.  Prose with common
-lines lies low as well, so the band is wider on this side.
+text.  The bytes before a word's first ones are the end of the word before it, so the order
+of the words counts.  Texts are dealt into two halves by a hash, and each language has a model of
+each half.  A text is judged by the other half's model, which can't have learnt it by heart;
+exact copies share a half.  Spark counts the n-grams of all documents, and all of them are in the
+models, at any size of the corpus.  They are held in sorted arrays of integer keys and looked up by binary search.
+
+Perplexity is taken per letter or digit: signs between or behind the words add to it,
+however regular they are, but not to the letters.  A document is rejected if its perplexity
+lies far outside its language's documents: text that is no language is too high,
+endless repetition of a few common words too low.  Prose with common lines lies low as well,
+so the band is wider on this side.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.common import stored, unused_name
+from carelens.llm.common import stored, stored_meanwhile, unused_name
 from carelens.sources.tables import read_table
 
 ORDER = 6
@@ -37,6 +38,7 @@ NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalnum())
 TWO_SPACES = 0x2020
 CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 100
+TEXTS_TO_COUNT = 1_000
 #: Blocks of this size keep their arrays in the processor's cache.
 WORDS_AT_ONCE = 8_000
 
@@ -180,32 +182,40 @@ def log_probabilities(model: list[tuple[np.ndarray, ...]], keys: np.ndarray) ->
     return out
 
 
+def half_of(text: str) -> Column:
+    """0 or 1 by a hash of the text, so copies share a half."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
 def ngram_counts(df: DataFrame, text: str, lang: str) -> DataFrame:
-    """How often each byte n-gram occurs in the words of each language: lang, gram, n."""
+    """How often each byte n-gram occurs in the words of each language's halves: lang, half, gram, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words: dict[str | None, Counter] = {}
-            for t, language in zip(batch.column(0), batch.column(1).to_pylist()):
-                words.setdefault(language, Counter()).update(in_context(split_words(t.as_py())[1]))
-            for language, seen in words.items():
-                grams, n = weighted_grams(list(seen), np.fromiter(seen.values(), np.float64, len(seen)))
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
-                                                  pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
-
-    rows = df.select(F.col(text), F.col(lang).cast("string")).mapInArrow(count, "lang string, gram long, n long")
-    return rows.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def train_models(df: DataFrame, text: str = "text", lang: str = "lang") -> dict[str | None, list]:
-    """One model per language (null is one too) from the n-grams of the whole table."""
-    counts = stored(ngram_counts(df, text, lang), "ngrams")
-    models = {}
-    for language in [row.lang for row in counts.select("lang").distinct().collect()]:
-        own = counts.filter(F.col("lang").eqNullSafe(F.lit(language))).select("gram", "n").toArrow()
-        grams, n = (own.column(c).to_numpy() for c in ("gram", "n"))
-        order = np.argsort(grams)
-        models[language] = kneser_ney(grams[order].astype(np.uint64), n[order])
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_TO_COUNT):  # so that memory doesn't follow the batch's size
+                batch = whole.slice(start, TEXTS_TO_COUNT)
+                words: dict[tuple[str | None, int], Counter] = {}
+                for t, *part in zip(batch.column(0), *(c.to_pylist() for c in batch.columns[1:])):
+                    words.setdefault(tuple(part), Counter()).update(in_context(split_words(t.as_py())[1]))
+                for (language, half), seen in words.items():
+                    grams, n = weighted_grams(list(seen), np.fromiter(seen.values(), np.float64, len(seen)))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([language] * len(grams), pa.string()), pa.array(np.full(len(grams), half, np.int32)),
+                        pa.array(grams.astype(np.int64)), pa.array(n.astype(np.int64))], ["lang", "half", "gram", "n"])
+
+    rows = df.select(F.col(text), F.col(lang).cast("string"), half_of(text)).mapInArrow(count, "lang string, half int, gram long, n long")
+    return rows.groupBy("lang", "half", "gram").agg(F.sum("n").alias("n"))
+
+
+def train_models(df: DataFrame, text: str = "text", lang: str = "lang") -> dict[tuple[str | None, int], list]:
+    """One model per language (null is one too) and half, from the n-grams of the whole table."""
+    with stored_meanwhile(ngram_counts(df, text, lang), "ngrams") as counts:
+        models = {}
+        for language, half in counts.select("lang", "half").distinct().collect():
+            own = counts.filter(F.col("lang").eqNullSafe(F.lit(language)) & (F.col("half") == half)).select("gram", "n").toArrow()
+            grams, n = (own.column(c).to_numpy() for c in ("gram", "n"))
+            order = np.argsort(grams)
+            models[language, half] = kneser_ney(grams[order].astype(np.uint64), n[order])
     return models
 
 
@@ -227,39 +237,39 @@ class _WordScores(dict):
 
 # ---------------------------------------------------------------- verdicts
 
-def score_texts(df: DataFrame, models: dict[str | None, list], text: str, lang: str, output: str) -> DataFrame:
-    """Add the struct ``output``: the counts per text, ``log_perplexity`` per byte and ``surprise`` per letter (null without words or model)."""
+def score_texts(df: DataFrame, models: dict[tuple[str | None, int], list], text: str, lang: str, output: str) -> DataFrame:
+    """Add the struct ``output``: the counts per text and ``log_perplexity`` per letter by the other half's model (null without words or model)."""
     shared = df.sparkSession.sparkContext.broadcast(models)
 
-    @F.arrow_udf(f"struct<{STATS.replace(' long', ':bigint')},log_perplexity:double,surprise:double>")
-    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scores = {language: _WordScores(model) for language, model in shared.value.items()}
-        for texts, languages in batches:
+    @F.arrow_udf(f"struct<{STATS.replace(' long', ':bigint')},log_perplexity:double>")
+    def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        scores = {part: _WordScores(model) for part, model in shared.value.items()}
+        for texts, languages, halves in batches:
             rows = []
             for start in range(0, len(texts), TEXTS_AT_ONCE):
                 some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
-                their = languages.slice(start, TEXTS_AT_ONCE).to_pylist()
+                their = [(x, 1 - h) for x, h in zip(*(c.slice(start, TEXTS_AT_ONCE).to_pylist() for c in (languages, halves)))]
                 split = [(raw, words, in_context(words)) for raw, words in map(split_words, some)]
-                for language, known in scores.items():
-                    known.learn({w for (_, _, words), x in zip(split, their) if x == language for w in words})
-                for (raw, words, placed), language in zip(split, their):
-                    known, length = scores.get(language), sum(map(len, words)) + len(words)
+                for part, known in scores.items():
+                    known.learn({w for (_, _, words), x in zip(split, their) if x == part for w in words})
+                for (raw, words, placed), part in zip(split, their):
+                    known = scores.get(part)
                     total = -sum(map(known.__getitem__, placed)) if words and known is not None else None
                     letters = max(len(raw.translate(None, NO_LETTERS)), 1)
-                    rows.append((*text_counts(raw, words), *((None, None) if total is None else (total / length, total / letters))))
-            columns = list(zip(*rows)) if rows else [()] * 7
-            names = [c.split()[0] for c in STATS.split(", ")] + ["log_perplexity", "surprise"]
-            kinds = [*repeat(pa.int64(), 5), pa.float64(), pa.float64()]
+                    rows.append((*text_counts(raw, words), None if total is None else total / letters))
+            columns = list(zip(*rows)) if rows else [()] * 6
+            names = [c.split()[0] for c in STATS.split(", ")] + ["log_perplexity"]
+            kinds = [*repeat(pa.int64(), 5), pa.float64()]
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return df.withColumn(output, score(F.col(text), F.col(lang).cast("string")))
+    return df.withColumn(output, score(F.col(text), F.col(lang).cast("string"), half_of(text)))
 
 
 def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", output: str = "quality") -> DataFrame:
     """Add the struct ``output`` with the counts per text, ``perplexity``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
-    3-word windows.  Texts that pass are kept if their surprise per letter lies within
+    3-word windows.  Texts that pass are kept if their perplexity per letter lies within
     the band around the median of their language's passing documents.  It is wider for
     texts shorter than their median, as averages over few words vary more.  A null text has no words and fails; a null
     language is a language of its own.  The result is stored, so later uses
@@ -270,12 +280,12 @@ def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", output:
     failed = (stat("n_words") < MIN_WORDS) | (100 * stat("n_repeat_words") > MAX_REPEATED_PERCENT * stat("n_words"))
     language, band = unused_name(df, "band_lang"), unused_name(df, "band")
     bands = (scored.filter(~failed).groupBy(F.col(lang).cast("string").alias(language))
-             .agg(F.struct(F.percentile_approx(stat("surprise"), F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias("quartiles"),
+             .agg(F.struct(F.percentile_approx(stat("log_perplexity"), F.array(*map(F.lit, (0.25, 0.5, 0.75))), 10_000).alias("quartiles"),
                            F.percentile_approx(stat("n_words"), F.lit(0.5), 10_000).alias("n_words")).alias(band)))
     low, middle, high = (F.col(band)["quartiles"][i] for i in range(3))
     wider = F.greatest(F.lit(1.0), F.sqrt(F.col(band)["n_words"] / F.greatest(stat("n_words"), F.lit(1))))
     below, above = (width * wider * F.greatest(side, F.lit(0.005)) for width, side in ((BAND_BELOW, middle - low), (BAND_ABOVE, high - middle)))
-    inside = F.coalesce(stat("surprise").between(middle - below, middle + above), F.lit(True))
+    inside = F.coalesce(stat("log_perplexity").between(middle - below, middle + above), F.lit(True))
     joined = scored.join(bands, F.col(lang).cast("string").eqNullSafe(F.col(language)), "left")
     verdict = F.struct(*(stat(c.split()[0]).alias(c.split()[0]) for c in STATS.split(", ")),
                        F.exp(stat("log_perplexity")).alias("perplexity"), failed.alias("base_failed"),

@@ -1,5 +1,6 @@
 """Quality rules: counts against plain loops, the model as a distribution, and verdicts on texts made for the test."""
 
+import math
 import random
 import re
 
@@ -105,4 +106,56 @@ def test_rejects_shuffled_words_lists_and_signs(spark):
 def test_rare_ngrams_stay_in_the_model(spark):
     rows = [("only once", "bb"), ("many words " * 200_000, "aa")]
     models = quality.train_models(spark.createDataFrame(rows, "text string, lang string"))
-    assert len(models["bb"][-1][0]) == len("only once ")
+    assert [len(model[-1][0]) for (lang, _), model in models.items() if lang == "bb"] == [len("only once ")]
+
+
+def plain_perplexity(text, others):
+    """Perplexity per letter of ``text`` by a plain reading of the formulas, from the texts ``others``."""
+    n = quality.ORDER
+
+    def spell(text):
+        """The letters of each word and the space after it, behind the end of the word before."""
+        words = text.split()
+        placed = [before[2 - n:].rjust(n - 2) + f" {word} " for before, word in zip(["", *words], words)]
+        return [word[i:i + n] for word in placed for i in range(len(word) - n + 1)]
+
+    counts = [None] * (n + 1)
+    counts[n] = {}
+    for gram in (g for other in others for g in spell(other)):
+        counts[n][gram] = counts[n].get(gram, 0) + 1
+    raw = dict(counts[n])
+    for k in range(n - 1, 0, -1):
+        shorter, before = {}, {}
+        for gram, c in raw.items():
+            shorter[gram[1:]] = shorter.get(gram[1:], 0) + c
+            before.setdefault(gram[1:], set()).add(gram[0])
+        counts[k] = {g: c if k > 1 and g.startswith("  ") else len(before[g]) for g, c in shorter.items()}
+        raw = shorter
+
+    def discount(k, seen):
+        r = [sum(c == i for c in counts[k].values()) for i in range(5)]
+        i = min(seen, 3)
+        y = r[1] / (r[1] + 2 * r[2]) if r[1] else 0.5
+        return min(max(i - (i + 1) * y * r[i + 1] / r[i], 0.05), i - 0.05) if r[i] else 0.5
+
+    def p(gram):
+        if not gram:
+            return 1 / 256
+        same = {g: c for g, c in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not same:
+            return p(gram[1:])
+        total = sum(same.values())
+        rest = sum(discount(len(gram), c) for c in same.values()) / total
+        seen = same.get(gram, 0)
+        return (seen - discount(len(gram), seen) if seen else 0) / total + rest * p(gram[1:])
+
+    return math.exp(-sum(math.log(p(g)) for g in spell(text)) / sum(map(str.isalnum, text)))
+
+
+def test_perplexity_matches_plain_formulas(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(("ab", "abba", "b", "a-b", "caba")) for _ in range(12)) for _ in range(8)]
+    docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string").withColumn("half", quality.half_of("text"))
+    rows = quality.judge_quality(docs).collect()
+    for row in rows:
+        assert row.quality.perplexity == pytest.approx(plain_perplexity(row.text, [r.text for r in rows if r.half != row.half]))

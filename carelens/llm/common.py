@@ -71,28 +71,49 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: The folders of tables that go when the innermost ``steps`` block ends.
+_steps: list[list[tuple[SparkSession, str]]] = []
+
+
+def stored(df: DataFrame, name: str, step: bool = True) -> DataFrame:
     """Write ``df`` to a new folder that the whole cluster shares, and read it back.
 
-    Later steps then start from the files, also when executors are lost.
+    Later steps then start from the files, also when executors are lost.  The result of a
+    ``steps`` block is no ``step`` and stays.
     """
     spark: SparkSession = df.sparkSession
     path = new_run_folder(spark, name)
+    if step and _steps:
+        _steps[-1].append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+@contextmanager
+def steps() -> Iterator[None]:
+    """Remove the tables that ``stored`` writes in the block at its end; what is read from them must be stored by then."""
+    _steps.append([])
+    try:
+        yield
+    finally:
+        for spark, path in _steps.pop():
+            _remove(spark, path)
+
+
 @contextmanager
 def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``stored``, but the folder goes at the end of the block; what is read from it must be stored by then."""
-    spark = df.sparkSession
-    path = new_run_folder(spark, name)
+    path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     try:
-        yield spark.read.schema(df.schema).parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
-        own = spark._jvm.org.apache.hadoop.fs.Path(path)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+        _remove(df.sparkSession, path)
 
 
 def count_words(text: Column) -> Column:

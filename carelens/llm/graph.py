@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -46,7 +46,8 @@ def meeting_nodes(keys: DataFrame) -> DataFrame:
     return ranked.filter("(next IS NULL OR next != node) AND (first != node OR next IS NOT NULL)").select("key", "node", "first")
 
 
-def linked_groups(meeting: DataFrame, compare: Callable[[DataFrame], DataFrame], sketches: DataFrame | None = None, most_bits: int = 64) -> DataFrame:
+def linked_groups(meeting: DataFrame, compare: Callable[[DataFrame], DataFrame], sketches: DataFrame,
+                  may_link: Callable[[Column, Column], Column]) -> DataFrame:
     """``node`` and ``component`` of all nodes that links connect, where linked nodes share a key.
 
     ``meeting`` has the nodes of each key, as ``meeting_nodes`` gives them, stored.
@@ -54,9 +55,9 @@ def linked_groups(meeting: DataFrame, compare: Callable[[DataFrame], DataFrame],
     stored as well.  Groups of nodes with a common key are not expanded to all
     pairs: each node is first compared with the one partner it meets most often.
     Only nodes that still meet another component, apart from each key's largest
-    one, are then compared with others they meet.  ``sketches`` has a 64-bit
-    ``sketch`` per ``node``; linked nodes differ in no more than ``most_bits`` of it, so
-    other pairs end here.  Components come out as if all pairs had been compared.
+    one, are then compared with others they meet.  ``sketches`` has a small struct ``sketch`` per
+    ``node``; ``may_link`` says of two of them whether their nodes can be linked at all, so other
+    pairs end here.  Components come out as if all pairs had been compared.
     """
     partners = meeting.filter("first != node").groupBy("node", "first").count()
     tried = stored(partners.groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("count", "first")).alias("a"))
@@ -68,11 +69,10 @@ def linked_groups(meeting: DataFrame, compare: Callable[[DataFrame], DataFrame],
     shares = member.groupBy("key", "component").count().groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
     divided = member.join(shares.select("key", "main"), "key")
-    divided = stored(divided.join(sketches, "node") if sketches else divided.withColumn("sketch", F.lit(0).cast("long")), "divided")
+    divided = stored(divided.join(sketches, "node"), "divided")
     apart = divided.filter("component != main").select(
         "key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("sketch").alias("sketch_x"))
-    may_link = F.bit_count(F.col("sketch").bitwiseXOR(F.col("sketch_x"))) <= most_bits
-    met = apart.join(divided, "key").filter(F.expr("component != of_x") & may_link)
+    met = apart.join(divided, "key").filter(F.expr("component != of_x") & may_link(F.col("sketch"), F.col("sketch_x")))
     left = met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
     known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     late = compare(stored(left.join(known, ["a", "b"], "left_anti"), "left"))

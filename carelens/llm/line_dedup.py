@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.common import only_wanted, stored, unused_name
+from carelens.llm.common import only_wanted, steps, stored, unused_name
 from carelens.llm.graph import linked_groups, meeting_nodes
 from carelens.sources.tables import read_table
 
@@ -52,10 +52,14 @@ def line_keys(line: str, edits: int) -> list[int]:
     return [xxhash.xxh3_64_intdigest(mark + raw[a:b]) - (1 << 63) for mark, a, b in _places(len(line), edits)]
 
 
-def letter_sketch(line: str) -> int:
-    """Which letters, by the lowest six bits of their code, occur an odd number of times; an edit changes two bits at most."""
-    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return int(np.bitwise_xor.reduce(np.int64(1) << (codes & 63).astype(np.int64)))
+def letter_sketch(line: str) -> tuple[int, int]:
+    """Which letters, and which pairs of neighbouring letters, occur an odd number of times, hashed to 64 bits each.
+
+    An edit changes two bits of the first and four of the second at most.
+    """
+    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    pairs = (codes[:-1] * 0x9E3779B1 + codes[1:] * 0x85EBCA77 & 0xFFFFFFFF) >> 26
+    return tuple(int(np.bitwise_xor.reduce(np.int64(1) << x)) for x in (codes & 63, pairs))
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -106,13 +110,13 @@ def _lines(texts: DataFrame, edits: int, min_chars: int, min_exact_chars: int) -
                     if len(line) >= min(min_chars, min_exact_chars):
                         line_id = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
                         new = len(line) >= min_chars and line_id not in seen
-                        rows.append((row, place, number, line_id, line_keys(line, edits) if new else None, letter_sketch(line) if new else None))
+                        rows.append((row, place, number, line_id, line_keys(line, edits) if new else None, *(letter_sketch(line) if new else (None, None))))
                         seen.add(line_id)
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64())
-            columns = zip(*rows) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "place", "number", "node", "keys", "sketch"])
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64())
+            columns = zip(*rows) if rows else [()] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "place", "number", "node", "keys", "letters", "pairs"])
 
-    return texts.mapInArrow(describe, "row long, place long, number int, node long, keys array<long>, sketch long")
+    return texts.mapInArrow(describe, "row long, place long, number int, node long, keys array<long>, letters long, pairs long")
 
 
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS,
@@ -127,6 +131,22 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
     Null texts stay null.  ``dropped`` names an optional column for the number of lines removed.
     """
     row = F.xxhash64(key, text)
+    r, n, o = (unused_name(df, x) for x in ("repeat_row", "repeat_numbers", "repeat_own"))
+    with steps():
+        numbers = stored(_repeated_lines(df, key, text, edits, min_chars, min_exact_chars).select(F.col("row").alias(r), F.col("numbers").alias(n)),
+                         "repeated-lines", step=False)
+    joined = df.withColumn(o, row).join(numbers, F.col(o) == F.col(r), "left")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(n, i)), "\n")
+    out = joined.withColumn(text, F.when(F.col(n).isNull(), F.col(text)).otherwise(kept))
+    if dropped:
+        out = out.withColumn(dropped, F.coalesce(F.size(n), F.lit(0)))
+        return out.select(*(c for c in df.columns if c.lower() != dropped.lower()), dropped)
+    return out.select(*df.columns)
+
+
+def _repeated_lines(df: DataFrame, key: str, text: str, edits: int, min_chars: int, min_exact_chars: int) -> DataFrame:
+    """The ``numbers`` of the lines that go, per ``row`` (a hash of key and text) that has any."""
+    row = F.xxhash64(key, text)
     texts = df.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("place"), F.col(text).alias("text"))
     lines = stored(_lines(texts, edits, min_chars, min_exact_chars), "lines")
 
@@ -143,21 +163,15 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text",
         return stored(pairs.join(one, "a").join(other, "b").filter(near("line_a", "line_b")).select("a", "b"), "links")
 
     meeting = stored(meeting_nodes(lines.select("node", F.explode("keys").alias("key"))), "meeting")
-    groups = linked_groups(meeting, compare, lines.filter("keys IS NOT NULL").select("node", "sketch").distinct(), 2 * edits)
-    grouped = lines.drop("keys", "sketch").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    differ = lambda a, b: F.bit_count(a.bitwiseXOR(b))
+    may_link = lambda a, b: (differ(a["letters"], b["letters"]) <= 2 * edits) & (differ(a["pairs"], b["pairs"]) <= 4 * edits)
+    sketches = lines.filter("keys IS NOT NULL").select("node", F.struct("letters", "pairs").alias("sketch")).distinct()
+    groups = linked_groups(meeting, compare, sketches, may_link)
+    grouped = lines.drop("keys", "letters", "pairs").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     place = F.struct("place", "row", "number")
     first = grouped.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("times")).filter("times > 1")
     gone = grouped.join(first, "component").filter(place != F.col("first"))
-
-    r, n, o = (unused_name(df, x) for x in ("repeat_row", "repeat_numbers", "repeat_own"))
-    numbers = gone.groupBy(F.col("row").alias(r)).agg(F.collect_set("number").alias(n))
-    joined = df.withColumn(o, row).join(numbers, F.col(o) == F.col(r), "left")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(n, i)), "\n")
-    out = joined.withColumn(text, F.when(F.col(n).isNull(), F.col(text)).otherwise(kept))
-    if dropped:
-        out = out.withColumn(dropped, F.coalesce(F.size(n), F.lit(0)))
-        return out.select(*(c for c in df.columns if c.lower() != dropped.lower()), dropped)
-    return out.select(*df.columns)
+    return gone.groupBy("row").agg(F.collect_set("number").alias("numbers"))
 
 
 def document_lines_job(spark: SparkSession, root: str) -> DataFrame:

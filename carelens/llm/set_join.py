@@ -21,16 +21,17 @@ The comparison is exact on the hashed sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.common import MIX, WORD, likely_wanted, mixed, stored, stored_meanwhile, unused_name, word_grams
+from carelens.llm.common import MIX, WORD, likely_wanted, mixed, steps, stored, stored_meanwhile, unused_name, word_grams
 from carelens.llm.graph import linked_groups, meeting_nodes
 from carelens.sources.tables import read_table
 
@@ -108,6 +109,27 @@ def set_keys(s: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
+#: Words of the sketch, of 64 bits each.
+SKETCH_WORDS = 8
+
+
+def parity_sketch(s: np.ndarray) -> list[int]:
+    """Which of the sketch's bits an odd number of elements fall on.  Each element in which two sets differ changes one bit."""
+    odd = np.bincount((s & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_overlap(percent: int) -> Callable[[Column, Column], Column]:
+    """Whether sets with two such sketches (``size`` and words ``s0``, ``s1`` ...) can overlap by ``percent``."""
+
+    def check(a: Column, b: Column) -> Column:
+        both, smaller, larger = a["size"] + b["size"], F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+        bits = reduce(add, (F.bit_count(a[f"s{i}"].bitwiseXOR(b[f"s{i}"])) for i in range(SKETCH_WORDS)))
+        return (100 * smaller >= percent * larger) & ((100 + percent) * bits <= (100 - percent) * both)
+
+    return check
+
+
 def _set_id(s: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63)
 
@@ -122,17 +144,18 @@ def _described(texts: DataFrame, size: int, percent: int, frequent: tuple[np.nda
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, sizes, keys = [], [], []
+            ids, sizes, keys, sketches = [], [], [], []
             for text in batch.column(2):
                 s = shingle_set(text.as_py(), size)
                 ids.append(_set_id(s))
                 sizes.append(len(s))
                 keys.append(None if ids[-1] in seen else set_keys(s, percent, shared.value).view(np.int64))
+                sketches.append(None if ids[-1] in seen else parity_sketch(s))
                 seen.add(ids[-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(keys, pa.list_(pa.int64()))], ["row", "id", "set_id", "n_shingles", "keys"])
+            columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (keys, sketches))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["row", "id", "set_id", "n_shingles", "keys", "sketch"])
 
-    return texts.select("row", "id", "text").mapInArrow(describe, "row long, id long, set_id long, n_shingles long, keys array<long>")
+    return texts.select("row", "id", "text").mapInArrow(describe, "row long, id long, set_id long, n_shingles long, keys array<long>, sketch array<long>")
 
 
 def _compared(pairs: DataFrame, places: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -160,6 +183,11 @@ def _compared(pairs: DataFrame, places: DataFrame, texts: DataFrame, size: int,
 
 def _grouped(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """Per row of ``df``: ``row`` (a hash of key and text), ``id``, ``n_shingles`` and ``component``, null for texts without words."""
+    with steps():
+        return stored(_linked_rows(df, key, text, size, percent), "grouped", step=False)
+
+
+def _linked_rows(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     texts = df.select(F.xxhash64(key, text).alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     total = texts.count()
@@ -170,10 +198,12 @@ def _grouped(df: DataFrame, key: str, text: str, size: int, percent: int) -> Dat
     order = np.argsort(names)
 
     with stored_meanwhile(_described(texts, size, percent, (names[order], counts[order])), "described") as described:
-        rows = stored(described.drop("keys"), "rows")
+        rows = stored(described.drop("keys", "sketch"), "rows")
+        words = F.struct(F.col("n_shingles").alias("size"), *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)))
+        sketches = stored(described.filter("sketch IS NOT NULL").select(F.col("set_id").alias("node"), words.alias("sketch")).dropDuplicates(["node"]), "sketches")
         meeting = stored(meeting_nodes(described.filter("n_shingles > 0").select(F.col("set_id").alias("node"), F.explode("keys").alias("key"))), "meeting")
     places = rows.groupBy(F.col("set_id").alias("node")).agg(F.min("row").alias("row"))
-    groups = linked_groups(meeting, lambda pairs: _compared(pairs, places, texts, size, percent))
+    groups = linked_groups(meeting, lambda pairs: _compared(pairs, places, texts, size, percent), sketches, may_overlap(percent))
     rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return rows.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
 

@@ -35,6 +35,14 @@ def test_banded_distance_and_keys():
                 assert {*line_dedup.line_keys(a, edits)} & {*line_dedup.line_keys(b, edits)}, (a, b, edits)
 
 
+def test_sketches_change_with_edits_only():
+    rng = random.Random(7)
+    for _ in range(3000):
+        a = "".join(rng.choice("abcdefgh 0123456789é") for _ in range(rng.randrange(1, 60)))
+        letters, pairs = (bin((x ^ y) & (1 << 64) - 1).count("1") for x, y in zip(line_dedup.letter_sketch(a), line_dedup.letter_sketch(_edited(rng, a, 2))))
+        assert letters <= 4 and pairs <= 8
+
+
 def _plain(rows, edits, min_chars):
     lines = sorted({(key, text, n, line) for key, text, _ in rows for n, line in enumerate((text or "").split("\n")) if len(line) >= min_chars},
                    key=lambda x: (x[0] is None, x[0] or 0, x[2]))

@@ -86,3 +86,16 @@ def test_odd_rows(spark):
     out = set_join.similar_texts(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(str, out)) == sorted(map(str, [*[(None, 2, 3)] * 2, *[(3, 2, 3)] * 2, (None, 0, None), (9, 1, 9)])) \
         or {tuple(r) for r in out} == {(None, 2, 3), (3, 2, 3), (None, 0, None), (9, 1, 9)} and len(out) == 6
+
+
+def test_sketches_never_part_similar_sets(spark):
+    rng = np.random.default_rng(5)
+    pairs = []
+    for _ in range(300):
+        a = np.unique(rng.integers(0, 1 << 63, rng.integers(1, 900)).astype(np.uint64))
+        b = np.unique(np.concatenate([a[rng.random(len(a)) > rng.choice([0, 0.05, 0.1])], rng.integers(0, 1 << 63, len(a) // 12).astype(np.uint64)]))
+        pairs.append((len(np.intersect1d(a, b)) * 100 >= 85 * len(np.union1d(a, b)), *((len(s), *set_join.parity_sketch(s)) for s in (a, b))))
+    sketch = f"struct<size:long,{','.join(f's{i}:long' for i in range(set_join.SKETCH_WORDS))}>"
+    rows = spark.createDataFrame(pairs, f"similar boolean, a {sketch}, b {sketch}")
+    found = rows.select("similar", set_join.may_overlap(85)(F.col("a"), F.col("b")).alias("may")).groupBy("similar", "may").count().collect()
+    assert {(r.similar, r.may) for r in found} >= {(True, True), (False, False)} and not any(r.similar and not r.may for r in found)

@@ -47,7 +47,7 @@ def meeting_nodes(keys: DataFrame) -> DataFrame:
 
 
 def linked_groups(meeting: DataFrame, compare: Callable[[DataFrame], DataFrame], sketches: DataFrame,
-                  may_link: Callable[[Column, Column], Column]) -> DataFrame:
+                  distance: Callable[[Column, Column], Column]) -> DataFrame:
     """``node`` and ``component`` of all nodes that links connect, where linked nodes share a key.
 
     ``meeting`` has the nodes of each key, as ``meeting_nodes`` gives them, stored.
@@ -55,9 +55,10 @@ def linked_groups(meeting: DataFrame, compare: Callable[[DataFrame], DataFrame],
     stored as well.  Groups of nodes with a common key are not expanded to all
     pairs: each node is first compared with the one partner it meets most often.
     Only nodes that still meet another component, apart from each key's largest
-    one, are then compared with others they meet.  ``sketches`` has a small struct ``sketch`` per
-    ``node``; ``may_link`` says of two of them whether their nodes can be linked at all, so other
-    pairs end here.  Components come out as if all pairs had been compared.
+    one, are then compared with others they meet: first with the likeliest partner, which settles most
+    of a large group, and then with all in other components.  ``sketches`` has a small struct
+    ``sketch`` per ``node``; ``distance`` says how unlike two of them are, or null if their nodes can't be
+    linked, so other pairs end here.  Components come out as if all pairs had been compared.
     """
     partners = meeting.filter("first != node").groupBy("node", "first").count()
     tried = stored(partners.groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("count", "first")).alias("a"))
@@ -72,8 +73,15 @@ def linked_groups(meeting: DataFrame, compare: Callable[[DataFrame], DataFrame],
     divided = stored(divided.join(sketches, "node"), "divided")
     apart = divided.filter("component != main").select(
         "key", F.col("node").alias("x"), F.col("component").alias("of_x"), F.col("sketch").alias("sketch_x"))
-    met = apart.join(divided, "key").filter(F.expr("component != of_x") & may_link(F.col("sketch"), F.col("sketch_x")))
-    left = met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    met = apart.join(divided, "key").withColumn("distance", distance(F.col("sketch"), F.col("sketch_x"))).filter("component != of_x AND distance IS NOT NULL")
+    left = met.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"), "distance").distinct()
     known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    late = compare(stored(left.join(known, ["a", "b"], "left_anti"), "left"))
-    return connected_components(links.unionByName(late))
+    left = stored(left.join(known, ["a", "b"], "left_anti"), "left")
+    likely = stored(left.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")).select("a", "b"), "likely")
+    links = stored(links.unionByName(compare(likely)), "links")
+    rest = left.select("a", "b").join(likely, ["a", "b"], "left_anti")
+    groups = stored(connected_components(links), "groups")
+    for side in "ab":
+        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+    rest = rest.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    return connected_components(links.unionByName(compare(stored(rest, "rest"))))

@@ -164,9 +164,10 @@ def _repeated_lines(df: DataFrame, key: str, text: str, edits: int, min_chars: i
 
     meeting = stored(meeting_nodes(lines.select("node", F.explode("keys").alias("key"))), "meeting")
     differ = lambda a, b: F.bit_count(a.bitwiseXOR(b))
-    may_link = lambda a, b: (differ(a["letters"], b["letters"]) <= 2 * edits) & (differ(a["pairs"], b["pairs"]) <= 4 * edits)
+    distance = lambda a, b: F.when((differ(a["letters"], b["letters"]) <= 2 * edits) & (differ(a["pairs"], b["pairs"]) <= 4 * edits),
+                                   differ(a["letters"], b["letters"]) + differ(a["pairs"], b["pairs"]))
     sketches = lines.filter("keys IS NOT NULL").select("node", F.struct("letters", "pairs").alias("sketch")).distinct()
-    groups = linked_groups(meeting, compare, sketches, may_link)
+    groups = linked_groups(meeting, compare, sketches, distance)
     grouped = lines.drop("keys", "letters", "pairs").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     place = F.struct("place", "row", "number")
     first = grouped.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("times")).filter("times > 1")

@@ -16,6 +16,7 @@ so the band is wider on this side.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -36,7 +37,7 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalnum())
 TWO_SPACES = 0x2020
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 TEXTS_AT_ONCE = 100
 TEXTS_TO_COUNT = 1_000
 #: Blocks of this size keep their arrays in the processor's cache.
@@ -182,6 +183,24 @@ def log_probabilities(model: list[tuple[np.ndarray, ...]], keys: np.ndarray) ->
     return out
 
 
+class SharedModel:
+    """A model as workers receive it: small on disk, and unpacked once per worker."""
+
+    def __init__(self, model: list[tuple[np.ndarray, ...]]):
+        self.model = model
+
+    def __getstate__(self) -> list[tuple[bytes, bytes, bytes]]:
+        # neighbouring keys are close, and contexts follow from the keys
+        return [(zlib.compress(np.diff(grams, prepend=np.uint64(0)).tobytes(), 1), p.astype(np.float32).tobytes(), backoff.astype(np.float32).tobytes())
+                for grams, p, _, backoff in self.model]
+
+    def __setstate__(self, orders: list[tuple[bytes, bytes, bytes]]) -> None:
+        self.model = []
+        for steps, p, backoff in orders:
+            grams = np.cumsum(np.frombuffer(zlib.decompress(steps), np.uint64), dtype=np.uint64)
+            self.model.append((grams, np.frombuffer(p, np.float32), np.unique(grams >> np.uint64(8)), np.frombuffer(backoff, np.float32)))
+
+
 def half_of(text: str) -> Column:
     """0 or 1 by a hash of the text, so copies share a half."""
     return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
@@ -239,11 +258,11 @@ class _WordScores(dict):
 
 def score_texts(df: DataFrame, models: dict[tuple[str | None, int], list], text: str, lang: str, output: str) -> DataFrame:
     """Add the struct ``output``: the counts per text and ``log_perplexity`` per letter by the other half's model (null without words or model)."""
-    shared = df.sparkSession.sparkContext.broadcast(models)
+    shared = df.sparkSession.sparkContext.broadcast({part: SharedModel(model) for part, model in models.items()})
 
     @F.arrow_udf(f"struct<{STATS.replace(' long', ':bigint')},log_perplexity:double>")
     def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scores = {part: _WordScores(model) for part, model in shared.value.items()}
+        scores = {part: _WordScores(shared_model.model) for part, shared_model in shared.value.items()}
         for texts, languages, halves in batches:
             rows = []
             for start in range(0, len(texts), TEXTS_AT_ONCE):

@@ -119,13 +119,13 @@ def parity_sketch(s: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def may_overlap(percent: int) -> Callable[[Column, Column], Column]:
-    """Whether sets with two such sketches (``size`` and words ``s0``, ``s1`` ...) can overlap by ``percent``."""
+def sketch_distance(percent: int) -> Callable[[Column, Column], Column]:
+    """Bits in which two sketches (``size`` and words ``s0``, ``s1`` ...) differ; null if their sets can't overlap by ``percent``."""
 
     def check(a: Column, b: Column) -> Column:
         both, smaller, larger = a["size"] + b["size"], F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
         bits = reduce(add, (F.bit_count(a[f"s{i}"].bitwiseXOR(b[f"s{i}"])) for i in range(SKETCH_WORDS)))
-        return (100 * smaller >= percent * larger) & ((100 + percent) * bits <= (100 - percent) * both)
+        return F.when((100 * smaller >= percent * larger) & ((100 + percent) * bits <= (100 - percent) * both), bits)
 
     return check
 
@@ -203,7 +203,7 @@ def _linked_rows(df: DataFrame, key: str, text: str, size: int, percent: int) ->
         sketches = stored(described.filter("sketch IS NOT NULL").select(F.col("set_id").alias("node"), words.alias("sketch")).dropDuplicates(["node"]), "sketches")
         meeting = stored(meeting_nodes(described.filter("n_shingles > 0").select(F.col("set_id").alias("node"), F.explode("keys").alias("key"))), "meeting")
     places = rows.groupBy(F.col("set_id").alias("node")).agg(F.min("row").alias("row"))
-    groups = linked_groups(meeting, lambda pairs: _compared(pairs, places, texts, size, percent), sketches, may_overlap(percent))
+    groups = linked_groups(meeting, lambda pairs: _compared(pairs, places, texts, size, percent), sketches, sketch_distance(percent))
     rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     return rows.withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
 

@@ -1,6 +1,7 @@
 """Quality rules: counts against plain loops, the model as a distribution, and verdicts on texts made for the test."""
 
 import math
+import pickle
 import random
 import re
 
@@ -43,6 +44,13 @@ def test_model_is_a_distribution():
     assert quality.log_probabilities(model, grams).mean() > -2.5
 
 
+def test_shared_model_keeps_keys():
+    keys, _ = quality.byte_windows([b"abc", b"ab", b"\xff\xfe", b"abd"])
+    model = quality.kneser_ney(*np.unique(keys, return_counts=True))
+    for ours, theirs in zip(model, pickle.loads(pickle.dumps(quality.SharedModel(model))).model):
+        assert all(np.allclose(a, b, rtol=1e-6) if a.dtype == float else (a == b).all() for a, b in zip(ours, theirs))
+
+
 def test_windows_end_at_each_byte():
     keys, word = quality.byte_windows([b"ab", b"c"])
     assert [int(k).to_bytes(quality.ORDER, "big") for k in keys] == [b"     a", b"    ab", b"   ab ", b"     c", b"    c "]

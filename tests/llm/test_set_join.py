@@ -97,5 +97,5 @@ def test_sketches_never_part_similar_sets(spark):
         pairs.append((len(np.intersect1d(a, b)) * 100 >= 85 * len(np.union1d(a, b)), *((len(s), *set_join.parity_sketch(s)) for s in (a, b))))
     sketch = f"struct<size:long,{','.join(f's{i}:long' for i in range(set_join.SKETCH_WORDS))}>"
     rows = spark.createDataFrame(pairs, f"similar boolean, a {sketch}, b {sketch}")
-    found = rows.select("similar", set_join.may_overlap(85)(F.col("a"), F.col("b")).alias("may")).groupBy("similar", "may").count().collect()
+    found = rows.select("similar", set_join.sketch_distance(85)(F.col("a"), F.col("b")).isNotNull().alias("may")).groupBy("similar", "may").count().collect()
     assert {(r.similar, r.may) for r in found} >= {(True, True), (False, False)} and not any(r.similar and not r.may for r in found)

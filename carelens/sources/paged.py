@@ -13,7 +13,7 @@ Options:
   count request.  Pages cover offsets ``0, L, 2L, ...`` up to and including
   the first page that must be short (possibly empty).
 * ``page_limit``: rows per page (default 10000).
-* ``fetcher``: ``files`` (default) reads ``<location>/<offset>.json``;
+* ``fetcher``: ``files`` (default) reads ``<location>/<offset>.json`` in a folder that all executors mount;
   ``http`` requests ``<location>?$limit=L&$offset=O&$order=:id`` (plus
   ``query`` as URL parameters) with retries.
 * ``location``: the folder or base URL.  ``query``: filter parameters for
@@ -23,6 +23,9 @@ Options:
 Offsets are only safe under a total order on an unchanging dataset, which
 is why pages are ordered by the record id and landing keeps each record's
 first occurrence.
+
+Responses that a client has saved as files are read by ``saved_page_stream``, in any
+store that Spark reads.
 """
 
 from __future__ import annotations
@@ -33,9 +36,12 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = "page_offset bigint, page_limit int, http_status int, body string"
+#: The text of a saved response, and what the names of its folders say about the fetch.
+SAVED_PAGE_SCHEMA = "body string, run_id bigint, dataset_tag string, page_offset bigint, fetched_at timestamp, http_status int"
 
 
 def page_offsets(row_count: int, page_limit: int) -> list[int]:
@@ -113,3 +119,18 @@ class PagedPortalSource(DataSource):
 def register(spark) -> None:
     """Make ``spark.read.format("paged_portal")`` available in this session."""
     spark.dataSource.register(PagedPortalSource)
+
+
+def saved_page_stream(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
+    """Saved page responses as a stream: one row per file, with the columns of ``SAVED_PAGE_SCHEMA``.
+
+    A client saves each response as a file of its own under
+    ``run_id=<n>/dataset_tag=<tag>/page_offset=<n>/fetched_at=<time>/http_status=<code>/``.
+    The stream's checkpoint records which files have been read, so a restarted stream
+    goes on with new ones.  At least one file must be there when the stream first
+    starts, because the folder names are recognised then.
+    """
+    reader = spark.readStream.schema(SAVED_PAGE_SCHEMA).option("wholetext", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.format("text").load(location)

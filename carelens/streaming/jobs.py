@@ -22,11 +22,15 @@ from carelens.operators.merge import (
     part_path,
     read_current,
     read_latest,
+    remove_own_parts,
     stored_parts,
 )
+from carelens.sources.paged import saved_page_stream
 from carelens.sources.portal import LAND_PORTAL_PAGES_SQL, first_occurrence, page_records, parsed_pages
 
 PAGE_KEY = ["run_id", "page_offset"]
+#: So many older totals stay for those who are still reading them.
+KEPT_TOTALS = 12
 
 
 def _file_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None,
@@ -102,6 +106,8 @@ def stream_facility_mortality(spark: SparkSession, source: str, schema: StructTy
     records, to the last totals, then upserts its records.  A replayed batch whose
     totals are complete skips that step, and the upsert may run twice, so a restart
     never counts a record twice.  Late rows and revisions are applied whenever they arrive.
+    Totals name the stream that its checkpoint belongs to, so a new checkpoint may
+    start over the state of a stream that has ended and reads everything again without counting it again.
     """
     current_path, totals_path = f"{state_root}/current", f"{state_root}/totals"
     groups = ["discharge_year", "facility_id"]
@@ -110,13 +116,15 @@ def stream_facility_mortality(spark: SparkSession, source: str, schema: StructTy
         session = batch.sparkSession
         batch = batch.persist()
         done = stored_parts(session, totals_path)
-        if f"batch-{batch_id}" not in [label for _, label in done]:
+        label = f"{session.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        if label not in [known for _, known in done]:
             changes = mortality_deltas(batch, read_latest(session, current_path, ["row_id"], "updated_at", only=batch))
             totals = changes.withColumnsRenamed({"d_discharges": "discharges", "d_deaths": "deaths"})
             if done:
                 totals = totals.unionByName(session.read.parquet(part_path(totals_path, *done[-1])))
             totals = totals.groupBy(*groups).agg(F.sum("discharges").alias("discharges"), F.sum("deaths").alias("deaths"))
-            append_part(totals, totals_path, f"batch-{batch_id}")
+            append_part(totals, totals_path, label)
+            remove_own_parts(session, totals_path, done[-KEPT_TOTALS:][0][0] if done else 0)
         merge_current_discharges(batch, current_path)
         batch.unpersist()
 
@@ -135,10 +143,20 @@ def stream_land_portal_pages(spark: SparkSession, source: str, schema: StructTyp
     result does not depend on arrival order, batch size or restarts, and a page that
     is refetched empty loses its records.
     """
+    _run(_file_stream(spark, source, schema, glob, max_files), _page_handler(state_root), checkpoint, available_now)
+
+
+def _page_handler(state_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_latest(parsed_pages(batch.where(F.col("http_status") == 200)), f"{state_root}/pages", PAGE_KEY, "fetched_at")
 
-    _run(_file_stream(spark, source, schema, glob, max_files), handle, checkpoint, available_now)
+    return handle
+
+
+def stream_land_saved_pages(spark: SparkSession, location: str, state_root: str, checkpoint: str,
+                            max_files: int | None = None, available_now: bool = True) -> None:
+    """Like ``stream_land_portal_pages``, from the response files that a portal client saves below ``location``."""
+    _run(saved_page_stream(spark, location, max_files), _page_handler(state_root), checkpoint, available_now)
 
 
 def read_landed_records(spark: SparkSession, state_root: str) -> DataFrame:

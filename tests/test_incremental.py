@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carelens.operators.current import current_discharges
+from carelens.operators import merge
 from carelens.operators.merge import merge_current_discharges, read_current
 from carelens.plans.extracts import DISCHARGE_COLUMNS, discharges_current_merge, run_incremental_extract
 from carelens.sources.portal import land_pages
@@ -141,7 +142,58 @@ def test_interrupted_merge_is_replayed(spark):
     for n in range(14):
         merge_current_discharges(spark.createDataFrame([("b", day + dt.timedelta(n), str(n))], schema), table)
     assert {r.row_id: r.v for r in read_current(spark, table).collect()} == {"a": "x", "b": "13"}
-    assert any(name.endswith("-base") for name in os.listdir(table))
+    assert any("-base-" in name for name in os.listdir(table))
+
+
+def test_long_runs_keep_two_bases(spark, monkeypatch):
+    monkeypatch.setattr(merge, "BUCKET_ROWS", 10)
+    schema = "row_id string, updated_at timestamp, v string"
+    table = _fresh("upsert") + "/t"
+    day = dt.datetime(2015, 1, 1)
+    spark.createDataFrame([("old", day, "x")], schema).write.parquet(f"{table}/00000001-delta")  # of an earlier process
+    for n in range(40):
+        rows = [(f"k{i}", day + dt.timedelta(n), str(n)) for i in range(n % 5, 50, 5)]
+        merge_current_discharges(spark.createDataFrame(rows, schema), table)
+    names = sorted(os.listdir(table))
+    assert len([n for n in names if "-base-" in n]) == 2 and len(names) < 2 * merge.COMPACT_AFTER + 4
+    assert "00000001-delta" in names
+    current = {r.row_id: r.v for r in read_current(spark, table).collect()}
+    assert current == {"old": "x"} | {f"k{i}": str(35 + i % 5) for i in range(50)}
+    some = spark.createDataFrame([("k7",), ("new",)], "row_id string")
+    found = merge.read_latest(spark, table, ["row_id"], "updated_at", only=some)
+    assert [(r.row_id, r.v) for r in found.collect()] == [("k7", "37")]
+    buckets = os.listdir(f"{table}/{[n for n in names if '-base-' in n][-1]}")
+    read = merge._stored_rows(spark, table, ["row_id"], some).select(F.input_file_name()).distinct().collect()
+    assert len([r for r in read if "key_bucket=" in r[0]]) <= 2 and len([b for b in buckets if "key_bucket=" in b]) > 4
+
+
+def test_new_checkpoint_over_old_totals(spark):
+    """Made-up stays: a second stream with its own checkpoint sees the first file again and a new one."""
+    schema = "row_id string, updated_at timestamp, discharge_year int, facility_id int, patient_disposition string"
+    work = _fresh("stream")
+    day = dt.datetime(2015, 1, 1)
+    for n, checkpoint in enumerate("ab"):
+        _land(spark.createDataFrame([(f"r{n}", day, 2014, 1, "Expired")], schema), f"{work}/landing", n)
+        st.stream_facility_mortality(spark, f"{work}/landing/*", spark.createDataFrame([], schema).schema, f"{work}/state", f"{work}/{checkpoint}", max_files=1)
+    assert [(r.discharges, r.deaths) for r in st.read_running_mortality(spark, f"{work}/state").collect()] == [(2, 2)]
+
+
+def test_saved_pages_arrive_in_parts(spark):
+    """Made-up responses, one of them spread over lines; the first page is fetched again and is shorter then."""
+    schema = "body string, run_id long, dataset_tag string, page_offset long, fetched_at timestamp, http_status int"
+    day = dt.datetime(2015, 1, 1)
+    pages = [('[{":id": "a"},\n {":id": "b", "total_charges": 1.50}]', 1, "t", 0, day, 200), ("busy", 1, "t", 2, day, 503),
+             ('[{":id": "c"}]', 1, "t", 2, day + dt.timedelta(1), 200), ('[{":id": "b"}]', 1, "t", 0, day + dt.timedelta(2), 200)]
+    work = _fresh("pages")
+    seen = []
+    for page in pages:
+        folders = ["run_id", "dataset_tag", "page_offset", "fetched_at", "http_status"]
+        spark.createDataFrame([page], schema).write.mode("append").partitionBy(*folders).text(f"{work}/saved")
+        for _ in range(2):
+            st.stream_land_saved_pages(spark, f"{work}/saved", f"{work}/state", f"{work}/checkpoint")
+        seen.append(sorted((r.row_id, r.page_offset, r.total_charges) for r in st.read_landed_records(spark, f"{work}/state").collect()))
+    a, b, c = ("a", 0, None), ("b", 0, "1.50"), ("c", 2, None)
+    assert seen == [[a, b], [a, b], [a, b, c], [("b", 0, None), c]]
 
 
 def test_refetched_empty_page_and_number_literals(spark):

@@ -177,8 +177,13 @@ def read_running_mortality(spark: SparkSession, state_root: str) -> DataFrame:
 
 # --- jobs over a table folder ---------------------------------------------------------------------
 
-def _table_stream_args(spark: SparkSession, root: str, name: str) -> tuple[str, StructType, str]:
-    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
+def _table_stream_args(spark: SparkSession, root: str, name: str) -> tuple[str, StructType, str | None]:
+    """Folder, schema and file name pattern of a table that is stored as one file or as a folder of files."""
+    table = f"{root.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(table).schema
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table, schema, None
     return root, schema, f"{name}.parquet"
 
 

@@ -212,3 +212,26 @@ def test_refetched_empty_page_and_number_literals(spark):
     for rows in (landed, land_pages(df)):
         assert {(r.row_id, r.total_charges, r.facility_id, r.facility_name) for r in rows.collect()} == {
             ("r1", "1.50", "13", 'a "1": 2.0, b'), ("r2", "12345678.90", None, None)}
+
+
+def _as_file_and_folder(df) -> list[str]:
+    """The table ``discharges`` or ``portal_pages`` below two roots: as one file, and as a folder of several."""
+    name = "portal_pages" if "body" in df.columns else "discharges"
+    folder, file = _fresh("folder"), _fresh("file")
+    df.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    df.toPandas().to_parquet(f"{file}/{name}.parquet", coerce_timestamps="us")
+    return [file, folder]
+
+
+def _made_up_stays(spark):
+    schema = ("row_id string, created_at timestamp, updated_at timestamp, discharge_year int, facility_id int, facility_name string, length_of_stay string, "
+              "patient_disposition string, apr_drg_code int, apr_severity_of_illness_code int, source_of_payment_1 string")
+    day = dt.datetime(2015, 1, 1)
+    return spark.createDataFrame([(f"r{i % 4}", day, day + dt.timedelta(i), 2014, 1, "A", "3", "Expired" if i > 4 else "Home", 1, 1, "Self-Pay")
+                                  for i in range(6)], schema)
+
+
+def test_current_discharges_from_a_table_folder(spark):
+    for root in _as_file_and_folder(_made_up_stays(spark)):
+        rows = st.stream_current_discharges_job(spark, root).collect()
+        assert sorted((r.row_id, r.updated_at.day) for r in rows) == [("r0", 5), ("r1", 6), ("r2", 3), ("r3", 4)]

@@ -235,3 +235,9 @@ def test_current_discharges_from_a_table_folder(spark):
     for root in _as_file_and_folder(_made_up_stays(spark)):
         rows = st.stream_current_discharges_job(spark, root).collect()
         assert sorted((r.row_id, r.updated_at.day) for r in rows) == [("r0", 5), ("r1", 6), ("r2", 3), ("r3", 4)]
+
+
+def test_facility_mortality_from_a_table_folder(spark):
+    for root in _as_file_and_folder(_made_up_stays(spark)):
+        rows = st.stream_facility_mortality_job(spark, root).collect()
+        assert [(r.facility_id, r.discharges, r.deaths) for r in rows] == [(1, 4, 1)]

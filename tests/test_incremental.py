@@ -241,3 +241,12 @@ def test_facility_mortality_from_a_table_folder(spark):
     for root in _as_file_and_folder(_made_up_stays(spark)):
         rows = st.stream_facility_mortality_job(spark, root).collect()
         assert [(r.facility_id, r.discharges, r.deaths) for r in rows] == [(1, 4, 1)]
+
+
+def test_portal_pages_from_a_table_folder(spark):
+    """Made-up responses of one run."""
+    schema = "run_id long, dataset_tag string, query string, page_offset long, page_limit int, fetched_at timestamp, http_status int, body string"
+    pages = [(1, "t", "", i, 1, dt.datetime(2015, 1, 1), 200, '[{":id": "r%d"}]' % i) for i in range(5)]
+    for root in _as_file_and_folder(spark.createDataFrame(pages, schema)):
+        rows = st.stream_land_portal_pages_job(spark, root).collect()
+        assert sorted(r.row_id for r in rows) == [f"r{i}" for i in range(5)]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators.current import distinct_prescriptions
-from carelens.operators.similarity import distances_to_anchor, share_vectors, tile_pairs
+from carelens.operators.similarity import distances_to_anchor, nearest_references, reference_matrix, share_vectors, tile_pairs
 from carelens.plans import similarity as sim
 from carelens.plans.prescribers import generic_shares, state_claims
 from carelens.sources.tables import read_table
@@ -113,3 +116,19 @@ def test_pair_distances_match_direct_form():
     direct = np.sqrt(((a[:, None, :] - a[None, :, :]) ** 2).sum(-1))
     assert np.allclose(fast, direct, rtol=0, atol=1e-12)
     assert fast[5, 7] == 0.0 and np.all(np.diag(fast) == 0.0)
+
+
+def test_many_vectors_against_references_in_bounded_memory():
+    """Made-up shares: comparing four times as many vectors with 1,000 references takes hardly more memory."""
+    shares = np.random.default_rng(5).random((4000, 3))
+    vectors = pd.DataFrame({"generics": [["a", "b", "c"]] * 4000, "shares": list(shares)})
+    columns, matrix = reference_matrix(vectors[:1000])
+    peaks = []
+    for n in (1000, 4000):
+        tracemalloc.start()
+        near, distance = nearest_references(vectors[:n], columns, matrix, 5)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    expected = np.sqrt(np.square(shares[:, None] - shares[None, :1000]).sum(axis=2))
+    assert np.allclose(distance, np.sort(expected, axis=1)[:, :5], atol=1e-7)
+    assert (near[:1000, 0] == np.arange(1000)).all() and peaks[1] < 1.5 * peaks[0]

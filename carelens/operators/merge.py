@@ -25,7 +25,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.current import latest_versions
+from carelens.operators.current import latest_of_repeated
 
 COMPACT_AFTER = 12
 BUCKET_ROWS = 4_000_000
@@ -92,7 +92,7 @@ def _compact(spark: SparkSession, table_path: str, key: list[str], version: str)
 def merge_latest(batch: DataFrame, table_path: str, key: list[str], version: str) -> None:
     """Upsert ``batch`` into the table at ``table_path``, where the greatest ``version`` per ``key`` counts."""
     spark = batch.sparkSession
-    append_part(latest_versions(batch, key, version), table_path, "delta")
+    append_part(latest_of_repeated(batch, key, version), table_path, "delta")
     parts = stored_parts(spark, table_path)
     if len(parts) >= COMPACT_AFTER and not any(_buckets(label) for _, label in parts[-COMPACT_AFTER:]):
         _compact(spark, table_path, key, version)
@@ -124,7 +124,7 @@ def read_latest(spark: SparkSession, table_path: str, key: list[str], version: s
         return None
     if only is not None:
         rows = rows.join(only.select(*key).distinct(), key, "left_semi")
-    return latest_versions(rows, key, version)
+    return latest_of_repeated(rows, key, version)
 
 
 def merge_current_discharges(batch: DataFrame, table_path: str) -> None:

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from carelens.operators.current import current_discharges
+from carelens.operators.current import current_discharges, latest_of_repeated, latest_versions
 from carelens.operators import merge
 from carelens.operators.merge import merge_current_discharges, read_current
 from carelens.plans.extracts import DISCHARGE_COLUMNS, discharges_current_merge, run_incremental_extract
@@ -250,3 +250,18 @@ def test_portal_pages_from_a_table_folder(spark):
     for root in _as_file_and_folder(spark.createDataFrame(pages, schema)):
         rows = st.stream_land_portal_pages_job(spark, root).collect()
         assert sorted(r.row_id for r in rows) == [f"r{i}" for i in range(5)]
+
+
+def test_merge_shuffles_no_whole_rows_of_single_keys(spark):
+    """Made-up rows with a wide column, one of them in two versions: only keys that repeat meet in a window."""
+    schema = "row_id string, updated_at timestamp, v string"
+    day = dt.datetime(2015, 1, 1)
+    rows = [(f"r{i}", day, "x" * 50) for i in range(200)] + [("r7", day + dt.timedelta(1), "new"), ("r7", day, None), (None, day, "a"), (None, None, "b")]
+    work = _fresh("single")
+    spark.createDataFrame(rows, schema).write.parquet(f"{work}/rows")
+    table = spark.read.parquet(f"{work}/rows")
+    found = latest_of_repeated(table, "row_id", "updated_at")
+    assert sorted(map(str, found.collect())) == sorted(map(str, latest_versions(table, "row_id", "updated_at").collect()))
+    merge_current_discharges(table, f"{work}/t")
+    plan = read_current(spark, f"{work}/t")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "bitmap_construct_agg" in plan

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tracemalloc
 
 import numpy as np
@@ -11,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelens.operators.current import distinct_prescriptions
-from carelens.operators.similarity import distances_to_anchor, nearest_references, reference_matrix, share_vectors, tile_pairs
+from carelens.operators.similarity import approx_neighbours, distances_to_anchor, nearest_references, reference_matrix, share_vectors, tile_pairs
 from carelens.plans import similarity as sim
 from carelens.plans.prescribers import generic_shares, state_claims
+from carelens.session import SHUFFLE_CLEANUP
 from carelens.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -92,6 +94,18 @@ def test_approx_neighbours_recall(spark, scale):
     assert np.allclose(at, approx.distance, rtol=0, atol=1e-7)
 
 
+def test_approx_neighbours_leaves_only_its_result(spark):
+    """Tables of the steps before go, and shuffle files with each step."""
+    shares = spark.createDataFrame([(i, name, share) for i in range(40) for name, share in (("X", i / 40), ("Y", 1 - i / 40))],
+                                   "npi long, generic_name string, share double")
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) if os.path.isdir(spark.conf.get("spark.checkpoint.dir")) else set()
+    near = approx_neighbours(shares, k=2, window=4, passes=2)
+    new = {name.split("-")[0] for name in set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) - before if name.count("-") != 4}
+    assert new == {"nearest"}
+    assert {r.neighbour_npi for r in near.where("npi = 20").collect()} == {19, 21} and near.count() == 80
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+
+
 def test_knn_classifier_clearly_beats_majority(spark):
     rx = distinct_prescriptions(read_table(spark, data_dir("sf0.1"), "prescriptions"))
     pred = sim.specialty_knn_classifier(rx, k=15).toPandas()

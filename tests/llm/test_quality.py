@@ -85,6 +85,32 @@ def test_word_order_changes_the_windows():
     assert windows(b"ab cd ef") != windows(b"cd ab ef")
 
 
+def test_running_text_has_the_windows_of_its_words():
+    rng = random.Random(7)
+    texts = [["".join(rng.choice("abé") for _ in range(rng.randrange(1, 9))).encode() for _ in range(n)] for n in (0, 1, 30, 0, 2, 50, 0)]
+    keys, sizes = quality.running_windows(texts)
+    plain = [quality.context_windows(quality.in_context(words))[0] if words else [] for words in texts]
+    assert keys.tolist() == [int(k) for windows in plain for k in windows] and sizes.tolist() == [*map(len, plain)]
+    assert [len(a) for a in quality.running_windows([[]])] == [0, 1]
+
+
+def test_received_model_agrees_with_the_built_one():
+    rng = random.Random(8)
+    words = lambda n: [bytes(rng.choice(b"abcd") for _ in range(rng.randrange(1, 7))) for _ in range(n)]
+    model = quality.kneser_ney(*np.unique(quality.running_windows([words(500)])[0], return_counts=True))
+    received = pickle.loads(pickle.dumps(quality.SharedModel(model)))
+    keys, _ = quality.running_windows([words(500), [b"xyz"]])
+    assert np.allclose(received.log_probabilities(keys), quality.log_probabilities(model, keys), rtol=1e-5)
+
+
+def test_counts_add_up_over_blocks(spark, monkeypatch):
+    """The counts are the same if a task passes them on many times."""
+    rows = [(f"some words {i % 7}", "aa") for i in range(500)]
+    monkeypatch.setattr(quality, "GRAMS_HELD", 10)
+    counts = quality.ngram_counts(spark.createDataFrame(rows, "text string, lang string").coalesce(1), "text", "lang")
+    assert counts.groupBy().sum("n").first()[0] == 500 * len("some words 0 ")
+
+
 def _ordered_prose(rng, n):
     """Made-up text in which each word's end decides how the next one starts."""
     out, start = [], 0

@@ -620,6 +620,21 @@ def facility_drg_profile_job(spark: SparkSession, root: str, facility_id: int |
     return facility_drg_profile(current, fid, year)
 
 
+LOS_OUTLIER_FACILITIES_SQL = "WITH " + PREPARED_DISCHARGES_SQL + r""",
+f AS (SELECT discharge_year, apr_drg_code_with_description, facility_id, count(*) AS discharges,
+             avg(length_of_stay_number) AS mean_length_of_stay
+      FROM prep GROUP BY discharge_year, apr_drg_code_with_description, facility_id HAVING count(*) >= 10),
+q AS (SELECT discharge_year, apr_drg_code_with_description, quantile_cont(mean_length_of_stay, 0.25) AS group_q1,
+             quantile_cont(mean_length_of_stay, 0.75) AS group_q3
+      FROM f GROUP BY discharge_year, apr_drg_code_with_description HAVING count(*) >= 4),
+o AS (SELECT f.*, group_q1, group_q3, group_q1 - 1.5 * (group_q3 - group_q1) AS low_fence,
+             group_q3 + 1.5 * (group_q3 - group_q1) AS high_fence
+      FROM f JOIN q ON f.discharge_year = q.discharge_year
+                   AND f.apr_drg_code_with_description = q.apr_drg_code_with_description)
+SELECT *, CASE WHEN mean_length_of_stay > high_fence THEN 'high' ELSE 'low' END AS direction
+FROM o WHERE mean_length_of_stay > high_fence OR mean_length_of_stay < low_fence"""
+
+
 def los_outlier_facilities(prepared: DataFrame, min_discharges: int = 10, min_facilities: int = 4) -> DataFrame:
     """Facilities whose mean stay for a DRG and year lies outside the box-plot fences of all facilities.
 

@@ -28,6 +28,8 @@ EDITS = 2
 MIN_CHARS = 40
 #: Still shorter lines, such as list marks and short headings, may repeat.
 MIN_EXACT_CHARS = 8
+#: Lines of so many texts are described at a time, so that memory doesn't follow the batch's size.
+TEXTS_AT_ONCE = 200
 
 
 @lru_cache(maxsize=8192)
@@ -49,17 +51,29 @@ def line_keys(line: str, edits: int) -> list[int]:
     """Keys that a line shares with every line at most ``edits`` edits away."""
     raw = line.encode("utf-32-le", "surrogatepass")
     # its own segments are among the places for its own length
-    return [xxhash.xxh3_64_intdigest(mark + raw[a:b]) - (1 << 63) for mark, a, b in _places(len(line), edits)]
+    return [xxhash.xxh3_64_intdigest(mark + raw[a:b]) for mark, a, b in _places(len(line), edits)]
 
 
 def letter_sketch(line: str) -> tuple[int, int]:
-    """Which letters, and which pairs of neighbouring letters, occur an odd number of times, hashed to 64 bits each.
+    """The sketches of one line."""
+    return tuple(int(x[0]) for x in letter_sketches([line]))
+
+
+def letter_sketches(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per line, which letters, and which pairs of neighbouring letters, occur an odd number of times, hashed to 64 bits each.
 
     An edit changes two bits of the first and four of the second at most.
     """
-    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    pairs = (codes[:-1] * 0x9E3779B1 + codes[1:] * 0x85EBCA77 & 0xFFFFFFFF) >> 26
-    return tuple(int(np.bitwise_xor.reduce(np.int64(1) << x)) for x in (codes & 63, pairs))
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    ends, some = np.cumsum(lengths), lengths > 0
+    letters, pairs = np.int64(1) << (codes & 63), np.zeros(len(codes), np.int64)
+    pairs[:-1] = np.int64(1) << ((codes[:-1] * 0x9E3779B1 + codes[1:] * 0x85EBCA77 & 0xFFFFFFFF) >> 26)
+    pairs[ends[some] - 1] = 0  # a line's last letter has no neighbour
+    found = np.zeros((2, len(lines)), np.int64)
+    if some.any():
+        found[:, some] = np.bitwise_xor.reduceat([letters, pairs], (ends - lengths)[some], axis=1)
+    return found[0], found[1]
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -103,18 +117,24 @@ def _lines(texts: DataFrame, edits: int, min_chars: int, min_exact_chars: int) -
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            rows = []
+        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+            rows, new, keys, ends = [], [], [], [0]
             for row, place, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 for number, line in enumerate((text.as_py() or "").split("\n")):
                     if len(line) >= min(min_chars, min_exact_chars):
                         line_id = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
-                        new = len(line) >= min_chars and line_id not in seen
-                        rows.append((row, place, number, line_id, line_keys(line, edits) if new else None, *(letter_sketch(line) if new else (None, None))))
+                        first = len(line) >= min_chars and line_id not in seen
+                        rows.append((row, place, number, line_id, len(new) if first else None))
+                        if first:
+                            new.append(line)
+                            keys += line_keys(line, edits)
+                            ends.append(len(keys))
                         seen.add(line_id)
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64())
-            columns = zip(*rows) if rows else [()] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "place", "number", "node", "keys", "letters", "pairs"])
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+            *columns, at = (pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds))
+            of_new = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)))
+            columns += (c.take(at) for c in (of_new, *map(pa.array, letter_sketches(new))))
+            yield pa.RecordBatch.from_arrays(columns, ["row", "place", "number", "node", "keys", "letters", "pairs"])
 
     return texts.mapInArrow(describe, "row long, place long, number int, node long, keys array<long>, letters long, pairs long")
 

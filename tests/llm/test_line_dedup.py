@@ -43,6 +43,12 @@ def test_sketches_change_with_edits_only():
         assert letters <= 4 and pairs <= 8
 
 
+def test_sketches_of_many_lines_are_those_of_each():
+    lines = ["", "one line", "é", "", "another line", "\ud800", ""]
+    assert list(zip(*(x.tolist() for x in line_dedup.letter_sketches(lines)))) == [line_dedup.letter_sketch(x) for x in lines]
+    assert [len(x) for x in line_dedup.letter_sketches([])] == [0, 0]
+
+
 def _plain(rows, edits, min_chars):
     lines = sorted({(key, text, n, line) for key, text, _ in rows for n, line in enumerate((text or "").split("\n")) if len(line) >= min_chars},
                    key=lambda x: (x[0] is None, x[0] or 0, x[2]))

@@ -16,6 +16,7 @@ so the band is wider on this side.
 
 from __future__ import annotations
 
+import mmap
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import repeat
@@ -204,6 +205,13 @@ def log_probabilities(model: list[tuple[np.ndarray, ...]], keys: np.ndarray) ->
     return out
 
 
+def _apart(values: np.ndarray) -> np.ndarray:
+    """A copy in memory of its own, which goes back to the system with the array; a worker would keep it for later tasks."""
+    own = np.frombuffer(mmap.mmap(-1, max(values.nbytes, 1)), values.dtype, len(values))
+    own[:] = values
+    return own
+
+
 class SharedModel:
     """A model as workers receive it: small on disk, and unpacked once per worker.
 
@@ -222,10 +230,12 @@ class SharedModel:
         self.model = []
         for steps, p, backoff in orders:
             grams = np.cumsum(np.frombuffer(zlib.decompress(steps), np.uint64), dtype=np.uint64)
-            self.model.append((grams, np.frombuffer(p, np.float32), np.unique(grams >> np.uint64(8)), np.frombuffer(backoff, np.float32)))
+            contexts = grams >> np.uint64(8)  # in order, as the n-grams are
+            contexts = contexts[np.diff(contexts, prepend=~contexts[:1]) != 0]
+            self.model.append(tuple(map(_apart, (grams, np.frombuffer(p, np.float32), contexts, np.frombuffer(backoff, np.float32)))))
         longest = self.model[-1][0]
         self.shift = np.uint64(64 - (2 * len(longest)).bit_length())
-        self.slots = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.slots = _apart(np.zeros(1 << (64 - int(self.shift)), np.int32))
         self.slots[longest * MIX >> self.shift] = np.arange(len(longest))
 
     def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
@@ -336,6 +346,8 @@ def judge_quality(df: DataFrame, text: str = "text", lang: str = "lang", output:
     # each model is packed as soon as it is built, so that only one is whole at a time
     models = train_models(df, text, lang, lambda model: context.broadcast(SharedModel(model)))
     scored = stored(score_texts(df, models, text, lang, output), "quality")
+    for model in models.values():
+        model.destroy()  # executors would keep them in memory and on disk
     stat = lambda name: F.col(f"`{output}`.{name}")
     failed = (stat("n_words") < MIN_WORDS) | (100 * stat("n_repeat_words") > MAX_REPEATED_PERCENT * stat("n_words"))
     language, band = unused_name(df, "band_lang"), unused_name(df, "band")

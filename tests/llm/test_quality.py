@@ -193,3 +193,13 @@ def test_perplexity_matches_plain_formulas(spark):
     rows = quality.judge_quality(docs).collect()
     for row in rows:
         assert row.quality.perplexity == pytest.approx(plain_perplexity(row.text, [r.text for r in rows if r.half != row.half]))
+
+
+def test_models_go_after_judging(spark, monkeypatch):
+    train, models = quality.train_models, {}
+    monkeypatch.setattr(quality, "train_models", lambda *args: models.update(train(*args)) or models)
+    docs = spark.createDataFrame([(i, f"some words of text number {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
+    assert quality.judge_quality(docs).count() == 20 and models
+    for model in models.values():
+        with pytest.raises(FileNotFoundError):
+            model.value
